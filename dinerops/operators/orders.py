@@ -47,7 +47,7 @@ def open_orders(calls: DataFrame, client: DataFrame, waiter: DataFrame, orders:
     existing = lookups.orders_by_number(orders).select(F.col("lookup_order").alias("order_number"))
     firsts = first_per_key(c.filter(found), ["order_number"]).join(existing, "order_number", "left_anti")
     c = c.join(firsts, "order_number", "left")
-    opens = found & (F.col("order_number").isNull() | (F.col("first_order") == F.col(ORDER)))
+    opens = found & (F.col("order_number").isNull() | F.col("first_order").eqNullSafe(F.col(ORDER)))
     outcome = oc.first_failing(
         (F.col("client_id").isNull(), oc.CLIENT_NOT_FOUND),
         (F.col("waiter_id").isNull(), oc.WAITER_NOT_FOUND),
