@@ -15,6 +15,8 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
+    # Plans of whole-feed jobs are deep; keep their text (logs, adaptive updates) bounded.
+    "spark.sql.maxPlanStringLength": "200000",
 }
 
 
@@ -26,6 +28,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **extra
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", "8g")
     )
     for key, value in {**JOB_CONF, **extra}.items():
         builder = builder.config(key, value)

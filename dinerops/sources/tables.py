@@ -9,7 +9,6 @@ cast silently.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from dinerops.sources import schemas
 
@@ -24,12 +23,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 def stored_schema(spark: SparkSession, data_dir: str, name: str):
     """The schema stored in the table's files, or None when the table is absent."""
-    try:
-        return spark.read.parquet(table_path(data_dir, name)).schema
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
+    from dinerops.sources.snapshot import exists
+
+    if not exists(spark, table_path(data_dir, name)):
+        return None
+    return spark.read.parquet(table_path(data_dir, name)).schema
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, create_missing: bool = False) -> DataFrame:
