@@ -38,7 +38,7 @@ def table_timeline(tables: DataFrame, added: DataFrame | None = None) -> DataFra
     tables added by calls (``added`` has table_id, table_number, seats_count, order)."""
     existing = lookups.tables_by_number(tables)
     if added is None:
-        return existing.withColumn("since", F.lit(None).cast("long"))
+        return existing.withColumn("since", F.lit(None))
     new = added.filter(F.col("table_number").isNotNull()).select(
         F.col("table_number").alias("lookup_table"), "table_id", "seats_count", F.col(ORDER).alias("since")
     )

@@ -24,7 +24,7 @@ def order_timeline(orders: DataFrame, opened: DataFrame | None = None) -> DataFr
     """(lookup_order, order_id, since): existing orders (since null) and opened ones."""
     existing = lookups.orders_by_number(orders)
     if opened is None:
-        return existing.withColumn("since", F.lit(None).cast("long"))
+        return existing.withColumn("since", F.lit(None))
     new = opened.select(F.col("order_number").alias("lookup_order"), "order_id", F.col(ORDER).alias("since"))
     since_type = new.schema["since"].dataType
     return existing.withColumn("since", F.lit(None).cast(since_type)).unionByName(new)
@@ -82,13 +82,16 @@ def apply_order_calls(
     timeline: DataFrame,
     menu: DataFrame,
     order_items: DataFrame,
+    base: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Apply order-line calls (and, optionally, reset calls) in call order.
 
     Returns ``lines`` (request_id, outcome, order_total, order_id, menu_id, quantity,
     item_price), ``resets`` (request_id, outcome, lines_removed, order_id), ``totals``
     (order_id, total_price: the stored total after the calls, for touched orders)
-    and ``order_items`` (the table after the calls).
+    and ``order_items`` (the table after the calls).  ``base`` (order_id,
+    base_amount, base_lines), when given, replaces the sums of stored lines: callers
+    that carry running totals from earlier batches pass them this way.
     """
     lines = _resolve(
         line_calls.select("request_id", ORDER, BUCKET, "order_number", "menu_name", "quantity"), timeline
@@ -115,11 +118,14 @@ def apply_order_calls(
     else:
         touched = ok.select("order_id").distinct()
 
-    stored = (
-        order_items.join(touched, "order_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.sum(line_amount()).alias("base_amount"), F.count(F.lit(1)).alias("base_lines"))
-    )
+    if base is None:
+        stored = (
+            order_items.join(touched, "order_id", "left_semi")
+            .groupBy("order_id")
+            .agg(F.sum(line_amount()).alias("base_amount"), F.count(F.lit(1)).alias("base_lines"))
+        )
+    else:
+        stored = base.join(touched, "order_id", "left_semi").select("order_id", "base_amount", "base_lines")
 
     if resets is None:
         ok_seg = ok.withColumn("seg", _null_like(ORDER))

@@ -100,7 +100,7 @@ def reservation_timeline(reservation: DataFrame, booked: DataFrame | None = None
     (since null) and bookings made by calls (``booked`` carries reservation_id)."""
     existing = lookups.reservations_by_number(reservation)
     if booked is None:
-        return existing.withColumn("since", F.lit(None).cast("long"))
+        return existing.withColumn("since", F.lit(None))
     new = booked.filter(F.col("reservation_number").isNotNull()).select(
         F.col("reservation_number").alias("lookup_reservation"), "reservation_id", "planned_visit_at",
         F.col(ORDER).alias("since"),
