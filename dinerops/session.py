@@ -50,7 +50,7 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs write restartable state and lineage-cutting tables here.  The setting must
     name storage every executor can reach; it is never replaced by a local folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their state")
     return path.rstrip("/")
