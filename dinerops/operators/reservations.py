@@ -24,14 +24,17 @@ def one_day():
     return F.expr("INTERVAL 1 DAY")
 
 
-def year_counters(reservation: DataFrame) -> DataFrame:
+def year_counters(reservation: DataFrame, prefixes: DataFrame | None = None) -> DataFrame:
     """Per number prefix 'БР/<yy>/': highest counter whose characters 7-16 are
     digits (``max_counter``) and how many numbers with the prefix are not
-    (``bad``).  The aggregate is partial, so it reduces to one row per year map-side."""
+    (``bad``).  The aggregate is partial, so it reduces to one row per year map-side.
+    With ``prefixes`` (one column, ``prefix``) only those prefixes are looked at."""
     nums = reservation.filter(F.col("reservation_number").startswith(keys.RESERVATION_PREFIX)).select(
         F.substring("reservation_number", 1, len(keys.RESERVATION_PREFIX) + 3).alias("prefix"),
         keys.counter_part(F.col("reservation_number")).alias("part"),
     )
+    if prefixes is not None:
+        nums = nums.join(F.broadcast(prefixes.select("prefix")), "prefix", "left_semi")
     valid = F.col("part").rlike("^[0-9]+$")
     return nums.groupBy("prefix").agg(
         F.max(F.when(valid, F.col("part").cast("long"))).alias("max_counter"),
@@ -70,7 +73,7 @@ def book(calls: DataFrame, client: DataFrame, tables: DataFrame, reservation: Da
     accepted = c.filter((F.col("outcome") == oc.OK) & F.col("yy").isNotNull())
     # At most 100 two-digit years: a bounded table, safe to broadcast.
     years = accepted.select("yy").distinct().withColumn("prefix", keys.reservation_year_prefix(F.col("yy")))
-    years = years.join(year_counters(reservation), "prefix", "left").select(
+    years = years.join(year_counters(reservation, years), "prefix", "left").select(
         "yy",
         F.when(F.col("bad") > 0, F.raise_error(F.lit("malformed reservation counter in a booked year")))
         .otherwise(F.coalesce(F.col("max_counter"), F.lit(0)))
