@@ -27,6 +27,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def modified(spark: SparkSession, path: str) -> int | None:
+    """Modification time of a path (None when absent)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    return int(fs.getFileStatus(p).getModificationTime())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file through the cluster file system."""
     fs, p = _fs(spark, path)

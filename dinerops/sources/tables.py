@@ -21,13 +21,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+_SCHEMAS: dict[tuple[str, int], object] = {}
+
+
 def stored_schema(spark: SparkSession, data_dir: str, name: str):
-    """The schema stored in the table's files, or None when the table is absent."""
-    from dinerops.sources.snapshot import exists
+    """The schema stored in the table's files, or None when the table is absent.
+
+    Footers are read once per path and modification time, not on every use."""
+    from dinerops.sources.snapshot import modified
 
-    if not exists(spark, table_path(data_dir, name)):
+    path = table_path(data_dir, name)
+    stamp = modified(spark, path)
+    if stamp is None:
         return None
-    return spark.read.parquet(table_path(data_dir, name)).schema
+    key = (path, stamp)
+    if key not in _SCHEMAS:
+        _SCHEMAS[key] = spark.read.parquet(path).schema
+    return _SCHEMAS[key]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, create_missing: bool = False) -> DataFrame:
