@@ -83,8 +83,16 @@ def run_until_caught_up(
     stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str
 ) -> None:
     """Process everything available now, in micro-batches, then stop."""
+    def persisted(batch: DataFrame, batch_id: int) -> None:
+        # A batch feeds several outputs: read it once.
+        batch.persist()
+        try:
+            process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     query = (
-        stream.writeStream.foreachBatch(process)
+        stream.writeStream.foreachBatch(persisted)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
