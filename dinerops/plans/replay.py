@@ -58,13 +58,24 @@ def _outcome(df: DataFrame, procedure: str, number=None, total=None) -> DataFram
 
 
 def replay_frames(spark: SparkSession, data_dir: str, calls: DataFrame, order: Ordering = BY_REQUEST,
-                  materialize: bool = True) -> dict[str, DataFrame]:
+                  materialize: bool = True, stage: str | None = None) -> dict[str, DataFrame]:
     """Lazy frames of the replay: ``outcomes`` and the eleven state tables after it.
 
     ``calls`` is the de-duplicated call feed.  With ``materialize`` the frames that
-    several outputs share are checkpointed to the shared folder, cutting lineage.
+    several outputs share are cut from their lineage: written as Parquet under
+    ``stage`` (the run folder, so a restarted run reuses the stages it already
+    committed), or checkpointed to the shared folder when no ``stage`` is given.
     """
-    keep = (lambda df: df.checkpoint(eager=True)) if materialize else (lambda df: df)
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        if not materialize:
+            return df
+        if stage is None:
+            return df.checkpoint(eager=True)
+        path = f"{stage}/_stage/{name}.parquet"
+        if not snapshot.table_done(spark, stage, f"_stage_{name}"):
+            df.write.mode("overwrite").parquet(path)
+            snapshot.write_text(spark, f"{stage}/_done/_stage_{name}", "")
+        return spark.read.schema(df.schema).parquet(path)
 
     def of(procedure: str) -> DataFrame:
         return order.attach(calls.filter(F.col("procedure") == procedure))
@@ -82,31 +93,31 @@ def replay_frames(spark: SparkSession, data_dir: str, calls: DataFrame, order: O
     res_items = read_full(spark, data_dir, "reservation_items")
 
     # Dining tables first: bookings see tables added by earlier calls.
-    t = keep(catalog.add_tables(of("restaurant_table_insert"), tables))
-    t_ok = keep(assign_sequence(t.filter(F.col("outcome") == oc.OK), "table_id", base=_max_id(tables)))
+    t = keep("tables", catalog.add_tables(of("restaurant_table_insert"), tables))
+    t_ok = keep("tables_ok", assign_sequence(t.filter(F.col("outcome") == oc.OK), "table_id", base=_max_id(tables)))
     tables_after = tables.unionByName(
         t_ok.select(F.col("table_id").alias("id"), "table_number", "seats_count")
     )
 
     # Bookings, numbered per year; cancellations and pre-orders see earlier bookings.
-    b = keep(reservations.book(of("reservation_insert_auto"), client, catalog.table_timeline(tables, t_ok), reservation))
-    b_ok = keep(assign_sequence(reservations.booked_rows(b), "reservation_id", base=_max_id(reservation)))
+    b = keep("bookings", reservations.book(of("reservation_insert_auto"), client, catalog.table_timeline(tables, t_ok), reservation))
+    b_ok = keep("bookings_ok", assign_sequence(reservations.booked_rows(b), "reservation_id", base=_max_id(reservation)))
     new_res = b_ok.select(F.col("reservation_id").alias("id"), *[c for c in STATE["reservation"].names if c != "id"])
     timeline_r = reservations.reservation_timeline(reservation, b_ok)
-    c = keep(reservations.cancel(of("reservation_cancel"), timeline_r))
-    p = keep(reservations.preorder(of("reservation_item_insert"), timeline_r, menu))
+    c = keep("cancellations", reservations.cancel(of("reservation_cancel"), timeline_r))
+    p = keep("preorders", reservations.preorder(of("reservation_item_insert"), timeline_r, menu))
 
     # Ingredient deletions and links share each ingredient's history.
     ing = catalog.ingredient_calls(of("ingredient_delete"), of("menu_ingredient_insert"), menu, ingredient,
                                    menu_ingredient)
-    ing = {name: keep(df) for name, df in ing.items()}
+    ing = {name: keep(f"ingredient_{name}", df) for name, df in ing.items()}
 
     # Orders: opened orders take lines; resets restart an order's lines.
-    o = keep(orders.open_orders(of("open_order"), client, waiter, guest_orders))
-    o_ok = keep(assign_sequence(orders.opened_rows(o), "order_id", base=_max_id(guest_orders)))
+    o = keep("opens", orders.open_orders(of("open_order"), client, waiter, guest_orders))
+    o_ok = keep("opens_ok", assign_sequence(orders.opened_rows(o), "order_id", base=_max_id(guest_orders)))
     lines = orders.apply_order_calls(of("order_add_item_recalc"), of("reset_order"),
                                      orders.order_timeline(guest_orders, o_ok), menu, order_items)
-    lines = {name: df if name == "order_items" else keep(df) for name, df in lines.items()}
+    lines = {name: df if name == "order_items" else keep(f"order_{name}", df) for name, df in lines.items()}
     opened = o_ok.select(F.col("order_id").alias("id"), *[c for c in STATE["guest_orders"].names if c != "id"])
 
     out = (
@@ -168,7 +179,7 @@ def run_replay(spark: SparkSession, data_dir: str, folder: str, stop_after: int
         raise ValueError("the replay never writes into the folder it reads")
     if snapshot.is_complete(spark, folder):
         return folder
-    frames = replay_frames(spark, data_dir, _staged_calls(spark, data_dir, folder))
+    frames = replay_frames(spark, data_dir, _staged_calls(spark, data_dir, folder), stage=folder)
     written = 0
     for name in ["outcomes"] + STATE_TABLES:
         if snapshot.table_done(spark, folder, name):
