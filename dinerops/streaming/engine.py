@@ -80,9 +80,14 @@ class BatchOutputs:
 
 
 def run_until_caught_up(
-    stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str
+    stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+    lookups: tuple[DataFrame, ...] = (),
 ) -> None:
-    """Process everything available now, in micro-batches, then stop."""
+    """Process everything available now, in micro-batches, then stop.
+
+    ``lookups`` are static frames that every batch reads; they are cached for the
+    run and released when it ends, whether it finished or failed.
+    """
     def persisted(batch: DataFrame, batch_id: int) -> None:
         # A batch feeds several outputs: read it once.
         batch.persist()
@@ -91,10 +96,16 @@ def run_until_caught_up(
         finally:
             batch.unpersist()
 
-    query = (
-        stream.writeStream.foreachBatch(persisted)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    for frame in lookups:
+        frame.persist()
+    try:
+        query = (
+            stream.writeStream.foreachBatch(persisted)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        for frame in lookups:
+            frame.unpersist()
