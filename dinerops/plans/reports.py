@@ -101,18 +101,17 @@ def near_miss_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Exact matches are removed with a join first, so only the misses go through
     the Python normalisation."""
-    calls = unique_calls(spark, data_dir)
-    args = None
+    # One pass over the de-duplicated feed: each call unpivots to one row per argument.
+    args = unique_calls(spark, data_dir).select(
+        "request_id",
+        F.inline(F.array(*[F.struct(F.lit(arg).alias("argument"), F.col(arg).alias("value")) for arg in LOOKED_UP])),
+    ).filter(F.col("value").isNotNull())
     keys = None
     for arg, (table, col) in LOOKED_UP.items():
-        a = calls.select("request_id", F.lit(arg).alias("argument"), F.col(arg).alias("value")).filter(
-            F.col("value").isNotNull()
-        )
         src = (state.client(spark, data_dir) if table == "client"
                else state.guest_orders(spark, data_dir) if table == "guest_orders"
                else state.table(spark, data_dir, table))
         k = src.select(F.lit(arg).alias("argument"), F.col(col).alias("value")).filter(F.col("value").isNotNull())
-        args = a if args is None else args.unionByName(a)
         keys = k if keys is None else keys.unionByName(k)
     keys = keys.distinct()
     misses = args.join(keys, ["argument", "value"], "left_anti")
