@@ -13,6 +13,8 @@ from dinerops.sources import schemas, snapshot
 
 # How late a repeated delivery may arrive and still be recognised.
 DEFAULT_RETENTION = "7 days"
+# Batches between compactions of state carried from batch to batch.
+COMPACT_EVERY = 16
 
 
 def source_path(data_dir: str, name: str) -> str:
@@ -68,16 +70,61 @@ class BatchOutputs:
                 found[b] = snapshot.read_text(self.spark, st.getPath().toString()).strip()
         return found
 
-    def read(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    def read(self, name: str, schema: T.StructType, before: int | None = None, since: int = 0) -> DataFrame:
         """All committed rows of output ``name`` (with ``batch_id``), optionally only
-        from batches before ``before``."""
-        full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-        paths = [f"{self.root}/{name}/{b}-{a}" for b, a in sorted(self.committed(before).items())]
+        from batches ``since`` <= batch < ``before``."""
+        full = _with_batch(schema)
+        paths = [f"{self.root}/{name}/{b}-{a}" for b, a in sorted(self.committed(before).items()) if b >= since]
         paths = [p for p in paths if snapshot.exists(self.spark, p)]
         if not paths:
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).parquet(*paths)
 
+    def carried(self, name: str, schema: T.StructType, before: int, reduce: Callable[[DataFrame], DataFrame],
+                every: int = COMPACT_EVERY) -> DataFrame:
+        """State carried into batch ``before``: ``reduce`` applied to the committed
+        rows of ``name`` from all earlier batches.
+
+        ``reduce`` keeps the output's columns (``batch_id`` included) and gives the
+        same result when applied again to its own output plus later rows.  At each
+        multiple of ``every`` the reduced state is written once as a compacted table,
+        so a batch reads the latest compaction and fewer than ``every`` batch outputs
+        however long the stream has run.
+        """
+        start = (before // every) * every
+        if start == 0:
+            return reduce(self.read(name, schema, before=before))
+        return reduce(self._compacted(name, schema, start, reduce, every).unionByName(
+            self.read(name, schema, before=before, since=start)))
+
+    def _compacted(self, name: str, schema: T.StructType, at: int, reduce: Callable[[DataFrame], DataFrame],
+                   every: int) -> DataFrame:
+        """The reduced state of batches before ``at`` (a multiple of ``every``),
+        rolled forward from the latest compaction already written."""
+        full = _with_batch(schema)
+        marker = f"{self.root}/_compacted/{name}"
+        done = at
+        while done > 0 and not snapshot.exists(self.spark, f"{marker}/{done}"):
+            done -= every
+        state = (self.spark.read.schema(full).parquet(self._compaction_path(name, done)) if done > 0
+                 else self.spark.createDataFrame([], full))
+        while done < at:
+            nxt = done + every
+            rolled = reduce(state.unionByName(self.read(name, schema, before=nxt, since=done)))
+            attempt = uuid.uuid4().hex[:12]
+            rolled.write.parquet(f"{self.root}/{name}-compacted/{nxt}-{attempt}")
+            snapshot.write_text(self.spark, f"{marker}/{nxt}", attempt)
+            state, done = self.spark.read.schema(full).parquet(self._compaction_path(name, nxt)), nxt
+        return state
+
+    def _compaction_path(self, name: str, at: int) -> str:
+        attempt = snapshot.read_text(self.spark, f"{self.root}/_compacted/{name}/{at}").strip()
+        return f"{self.root}/{name}-compacted/{at}-{attempt}"
+
+
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+
 
 def run_until_caught_up(
     stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
