@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinerops.llm import language_model
+from dinerops.llm import fertility, language_model, packing
+from dinerops.llm.pieces import ByteLevel, SentencePieces, read_vocabulary
+from dinerops.llm.token_counts import count_tokens
+from dinerops.sources.staging import stage
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def _vocabulary(name: str) -> str:
+    """A file in the folder of public vocabularies that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def fold(remainder: int) -> Column:
     """Whether a document belongs to one of five parts, dealt by its id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == remainder, F.lit(False))
@@ -22,3 +32,28 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     model = language_model.fit(docs.filter(~fold(1)))
     return language_model.score(docs, model).withColumn("held_out", fold(1))
+
+
+def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every text, and whether it exceeds a context of 4096."""
+    encoder = SentencePieces(read_vocabulary(_vocabulary("piece_bpe_32k.model")))
+    counted = count_tokens(_table(spark, data_dir, "documents"), encoder)
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def judge_fertility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base counts of every text, and whether it passes the base and tokeniser rules."""
+    encoder = SentencePieces(read_vocabulary(_vocabulary("piece_bpe_32k.model")))
+    measured = stage(fertility.measure(_table(spark, data_dir, "documents"), encoder), "fertility")
+    return fertility.judge(measured).select(
+        F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "n_tokens", "chars_per_token", "byte_share", "entropy",
+    )
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document in windows of 2048 tokens."""
+    encoder = ByteLevel(read_vocabulary(_vocabulary("byte_bpe_50k.json")))
+    return packing.pack(_table(spark, data_dir, "documents"), encoder).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
