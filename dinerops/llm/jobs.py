@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinerops.llm import fertility, language_model, packing
+from dinerops.llm import fertility, language_id, language_model, packing, toxicity
 from dinerops.llm.pieces import ByteLevel, SentencePieces, read_vocabulary
 from dinerops.llm.token_counts import count_tokens
 from dinerops.sources.staging import stage
@@ -57,3 +57,22 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(_table(spark, data_dir, "documents"), encoder).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every text, learnt from four fifths of the documents."""
+    docs = _table(spark, data_dir, "documents")
+    languages = language_id.fit(docs.filter(~fold(0)))
+    return language_id.identify(docs.select("doc_id", "text"), languages).select(
+        "doc_id", fold(0).alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score"
+    )
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every text is, learnt from labels of four fifths of the documents."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    tagger = toxicity.fit(docs, _table(spark, data_dir, "labels").filter(~fold(0)))
+    return toxicity.detect(docs, tagger).select(
+        "doc_id", fold(0).alias("held_out"), "toxicity.score",
+        (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"), F.size("toxicity.spans").alias("n_spans"),
+    )

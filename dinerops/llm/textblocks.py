@@ -100,13 +100,16 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find the words of a block of texts; `lower` turns A-Z into a-z first."""
+def words(texts: pa.Array, lower: bool = False, between: np.ndarray = SPACE) -> Words:
+    """Find the words of a block of texts; `lower` turns A-Z into a-z first.
+
+    `between` marks the bytes that separate words.
+    """
     data, offsets = utf8(texts)
     if lower:
         data = LOWER[data]
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~SPACE[data]
+    inside[1:-1] = ~between[data]
     inner = offsets[(offsets > 0) & (offsets < len(data))]
     begins = inside[1:-1] & ~inside[:-2]
     begins[inner] = inside[1:-1][inner]
