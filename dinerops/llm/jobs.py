@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinerops.llm import fertility, language_id, language_model, packing, toxicity
+from dinerops.llm import decontamination, fertility, language_id, language_model, packing, toxicity
 from dinerops.llm.pieces import ByteLevel, SentencePieces, read_vocabulary
+from dinerops.llm.shards import shuffle_into_shards
 from dinerops.llm.token_counts import count_tokens
 from dinerops.sources.staging import stage
 
@@ -76,3 +77,20 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", fold(0).alias("held_out"), "toxicity.score",
         (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"), F.size("toxicity.spans").alias("n_spans"),
     )
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 24 shards with equal numbers of rows."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    )
+    return shuffle_into_shards(docs).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, nearly word for word."""
+    return decontamination.find_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
