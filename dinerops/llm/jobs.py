@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerops.llm import decontamination, fertility, language_id, language_model, packing, toxicity
+from dinerops.llm.html_extraction import extract_text
 from dinerops.llm.pieces import ByteLevel, SentencePieces, read_vocabulary
 from dinerops.llm.shards import shuffle_into_shards
 from dinerops.llm.token_counts import count_tokens
@@ -94,3 +95,9 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, nearly word for word."""
     return decontamination.find_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    pages = extract_text(_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
