@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinerops.llm import decontamination, fertility, language_id, language_model, packing, toxicity
+from dinerops.llm import decontamination, fertility, jaccard_join, language_id, language_model, packing, toxicity
 from dinerops.llm.html_extraction import extract_text
 from dinerops.llm.pieces import ByteLevel, SentencePieces, read_vocabulary
 from dinerops.llm.shards import shuffle_into_shards
@@ -101,3 +101,8 @@ def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page."""
     pages = extract_text(_table(spark, data_dir, "pages"))
     return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document, named by its smallest id."""
+    return jaccard_join.group(_table(spark, data_dir, "documents"))
