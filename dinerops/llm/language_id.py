@@ -137,14 +137,17 @@ def fit(docs: DataFrame, lang: str = "lang", text: str = "text") -> LanguageFilt
     return LanguageFilter(langs, kept["gram"].to_numpy(), place.astype(np.int64))
 
 
-def identify(docs: DataFrame, languages: LanguageFilter, text: str = "text") -> DataFrame:
-    """Add the struct column ``language`` (lang, score) to the documents."""
+def identify(docs: DataFrame, languages: LanguageFilter, text: str = "text", into: str = "language") -> DataFrame:
+    """Add the struct column `into` (lang, score) to the documents."""
     shared = docs.sparkSession.sparkContext.broadcast(languages)
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def language(texts: pa.Array) -> pa.Array:
-        found = [shared.value.identify(block) for block in blocks(texts)]
-        names = pa.concat_arrays([x.combine_chunks() if isinstance(x, pa.ChunkedArray) else x for x, _ in found]) if found else pa.array([], pa.string())
-        return pa.StructArray.from_arrays([names, pa.array(np.concatenate([y for _, y in found] or [[]]))], ["lang", "score"])
-
-    return docs.withColumn("language", language(text))
+        names, scores = [pa.array([], pa.string())], [np.empty(0)]
+        for block in blocks(texts):
+            lang, score = shared.value.identify(block)
+            names.append(lang)
+            scores.append(score)
+        return pa.StructArray.from_arrays([pa.concat_arrays(names), pa.array(np.concatenate(scores))], ["lang", "score"])
+
+    return docs.withColumn(into, language(text))

@@ -262,8 +262,8 @@ def _summaries(tagger: Tagger):
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
-def detect(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
-    """Add the struct column ``toxicity``: the score, and ``spans`` with the offending words.
+def detect(docs: DataFrame, tagger: Tagger, text: str = "text", into: str = "toxicity") -> DataFrame:
+    """Add the struct column `into`: the score, and ``spans`` with the offending words.
 
     Spans are character offsets of the words that are more likely toxic than not.
     """
@@ -289,4 +289,4 @@ def detect(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
             spans += own
         return pa.StructArray.from_arrays([pa.array(np.concatenate(scores)), pa.array(spans, _SPANS)], ["score", "spans"])
 
-    return docs.withColumn("toxicity", toxicity(text))
+    return docs.withColumn(into, toxicity(text))
