@@ -33,8 +33,8 @@ from dinerops.llm.textblocks import blocks, mix, shingles, tally, words
 from dinerops.operators.components import connected_components
 from dinerops.sources.staging import stage
 
-PENDING = 3_000_000  # runs that a task gathers before it sends them
-PART = 4_000_000  # runs that one task compares
+PENDING = 1_000_000  # runs that a task gathers before it sends them
+PART = 2_000_000  # runs that one task compares
 BLOCK = 4096  # points of a family that are joined at a time
 
 

@@ -86,7 +86,7 @@ def connect(sets: Sets, members: np.ndarray) -> list[tuple[int, int]]:
     only then can it be linked to a member there.  Members that share little or nothing
     with all pivots form one more region: two linked sets of which one is disjoint from the
     other's pivot both lie at least 1 - 2 * RADIUS away from their own.  Each region is
-    joined in the same way, or directly once it is small or no longer shrinks.
+    joined in the same way, or directly once it is small or its regions hardly divide it.
     """
     if len(members) <= SMALL:
         return _direct(sets, members)
@@ -96,6 +96,6 @@ def connect(sets: Sets, members: np.ndarray) -> list[tuple[int, int]]:
     slack = 1e-9
     regions = [members[(row <= nearest + 2 * RADIUS + slack) & (row < 1)] for row in away]
     regions.append(members[nearest >= 1 - 2 * RADIUS - slack])
-    if max(map(len, regions)) > 0.7 * len(members):
+    if sum(map(len, regions)) > 1.5 * len(members) or max(map(len, regions)) > 0.9 * len(members):
         return _direct(sets, members)
     return [link for region in regions if len(region) > 1 for link in connect(sets, region)]

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 from dinerops.llm.textblocks import SPACE, utf8
 
-CACHED = 400_000  # pieces that a worker remembers before it starts anew
+CACHED = 200_000  # pieces that a worker remembers before it starts anew
 LONG = 200  # longer pieces are not remembered
 _MARK = "▁"  # stands for a space in SentencePiece vocabularies
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are handled in blocks of about this many bytes; a longer text has its own block.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -178,7 +178,7 @@ def tally(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarra
 class Tally:
     """Counts keys over many blocks; holds at most about `limit` distinct keys at a time."""
 
-    def __init__(self, limit: int = 2_000_000):
+    def __init__(self, limit: int = 1_000_000):
         self.limit, self.parts, self.size = limit, [], 0
 
     def add(self, keys: np.ndarray, counts: np.ndarray | None = None) -> None:

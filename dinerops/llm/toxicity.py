@@ -3,7 +3,7 @@
 Training takes at most `SAMPLE` labelled documents, without repeated texts.
 
 1. Each word has features: itself and its beginnings of 3 to 7 bytes, in lower case.  The
-   number of toxic and of clean documents with a feature gives its log odds, less two
+   number of toxic and of clean documents with a feature gives its log odds, less three
    standard errors.  Features with clearly positive odds make the lexicon.
 2. Words of toxic documents that the lexicon marks are the labelled tokens.  On them the
    field learns how much the odds count and how toxic and clean words follow each other.
@@ -32,7 +32,7 @@ from dinerops.llm.textblocks import Tally, Words, blocks, hashes, mix, sums, wor
 SAMPLE = 20_000  # labelled documents to learn from, at most
 TAGGED = 3_000  # of which so many train the field
 BEGINNINGS = (3, 4, 5, 6, 7)
-LEAST_ODDS = 1.5
+LEAST_ODDS = 1.0
 RUN, LEAD = 128, 24
 
 _BETWEEN = np.ones(256, dtype=bool)
@@ -204,7 +204,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         size = dict(sample.groupBy("label").count().collect())
         toxic, clean = size.get(1, 0), size.get(0, 0)
         t, c = F.col("toxic") + 0.5, F.col("clean") + 0.5
-        odds = F.ln(t / (toxic + 1)) - F.ln(c / (clean + 1)) - 2 * F.sqrt(1 / t + 1 / c)
+        odds = F.ln(t / (toxic + 1)) - F.ln(c / (clean + 1)) - 3 * F.sqrt(1 / t + 1 / c)
         known = (
             sample.select(text, "label").mapInArrow(_document_counts, "key long, toxic long, clean long")
             .groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
