@@ -8,9 +8,10 @@ run.  Two documents are linked when 100 * shared >= 80 * all runs of the two.
    are exchanged to count that; those that repeat within a task are settled there.  In most
    corpora few documents remain.
 3. Each run serves as a pivot set of its own.  The closest of these pivots to a point are its
-   own runs, in the order of their hashes.  A neighbour within the radius can miss a fifth of
-   them at most, so each point joins the regions of its first fifth of pivots and one more:
-   linked points meet in a region.  Regions that share points form a family.
+   own runs, in one order for all: frequent ones last, as counted in these points, then by
+   hash.  A neighbour within the radius can miss a fifth of them at most, so each point joins
+   the regions of its first fifth of pivots and one more: linked points meet in a region.
+   Regions that share points form a family.
 4. Families are joined exactly, by pivots and triangle-inequality windows
    (`jaccard_regions.py`).  A family above `BLOCK` points is cut into blocks, and each pair
    of blocks is one task.  Only links that connect groups are kept, never all pairs.
@@ -34,7 +35,8 @@ from dinerops.operators.components import connected_components
 from dinerops.sources.staging import stage
 
 PENDING = 1_000_000  # runs that a task gathers before it sends them
-PART = 2_000_000  # runs that one task compares
+PART = 6_000_000  # runs that one task compares
+CROWDED = 1 << 18  # runs that make up at least one in so many are the last pivots of a point
 BLOCK = 4096  # points of a family that are joined at a time
 
 
@@ -127,11 +129,12 @@ def _compare(table: pa.Table) -> pa.Table:
     # The same set may come from several tasks; its runs then count as shared, as those of copies do.
     order = np.sort(value)
     often = np.unique(order[1:][order[1:] == order[:-1]])
-    if len(often):
-        hit = often[np.minimum(np.searchsorted(often, value), len(often) - 1)] == value
-    else:
-        hit = np.zeros(len(value), bool)
-    total = np.concatenate([[0], np.cumsum(hit)])
+    del order
+    hit = np.zeros(len(value), bool)
+    for k in range(0, len(value) if len(often) else 0, PENDING):
+        part = value[k : k + PENDING]
+        hit[k : k + PENDING] = often[np.minimum(np.searchsorted(often, part), len(often) - 1)] == part
+    total = np.concatenate([np.zeros(1, np.int32), np.cumsum(hit, dtype=np.int32)])
     ends = np.concatenate([[0], np.cumsum(count)])
     found = told + total[ends[1:]] - total[ends[:-1]]
     kept = (found > 0) & (points != 0)
@@ -142,11 +145,30 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in blocks(batch.column(0)):
             sets, name = run_sets(texts)
-            near = [sets[k][: len(sets[k]) // 5 + 1].view(np.int64) for k in range(len(texts))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(name), pa.array([sets[k].tobytes() for k in range(len(texts))], pa.binary()), pa.array(near, pa.list_(pa.int64()))],
-                ["point", "runs", "pivots"],
-            )
+            runs = pa.array([sets[k].tobytes() for k in range(len(texts))], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(sets.size), runs], ["point", "size", "runs"])
+
+
+def _crowds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs that several sets of a task have, and how many."""
+    for batch in batches:
+        run, n = tally(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64))
+        yield pa.RecordBatch.from_arrays([pa.array(run[n > 1].view(np.int64)), pa.array(n[n > 1])], ["run", "n"])
+
+
+def _pivots(shared):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        crowded, often = shared.value
+        for batch in batches:
+            near = []
+            for cell in batch.column(1):
+                runs = np.frombuffer(cell.as_py(), np.int64)
+                at = np.minimum(np.searchsorted(crowded, runs), len(crowded) - 1)
+                rank = np.where(crowded[at] == runs, often[at], 0) if len(crowded) else np.zeros(len(runs))
+                near.append(runs[np.argsort(rank, kind="stable")[: len(runs) // 5 + 1]])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(near, pa.list_(pa.int64()))], ["point", "pivots"])
+
+    return run
 
 
 def _join(table: pa.Table) -> pa.Table:
@@ -167,7 +189,7 @@ def _join(table: pa.Table) -> pa.Table:
 def _candidates(docs: DataFrame, named: DataFrame, text: str) -> DataFrame:
     """Points of which at least four fifths of the runs occur in other sets, or in copies."""
     total = named.agg(F.sum("size")).first()[0] or 0
-    parts = max(8, -(-total // PART))
+    parts = max(12, -(-total // PART))
     sent = docs.select(text).mapInArrow(
         _send(parts), "part int, points binary, shared binary, counts binary, runs binary"
     )
@@ -180,7 +202,13 @@ def _candidates(docs: DataFrame, named: DataFrame, text: str) -> DataFrame:
 
 def _families(sets: DataFrame) -> DataFrame:
     """Points with the smallest point that shared regions lead to."""
-    regions = sets.select("point", F.explode("pivots").alias("pivot"))
+    spark = sets.sparkSession
+    total = sets.agg(F.sum("size")).first()[0] or 0
+    crowds = sets.select("runs").mapInArrow(_crowds, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    crowds = crowds.filter(F.col("n") >= max(2, total / CROWDED)).orderBy("run").toArrow()
+    shared = spark.sparkContext.broadcast((crowds["run"].to_numpy(), crowds["n"].to_numpy()))
+    pivots = sets.select("point", "runs").mapInArrow(_pivots(shared), "point long, pivots array<long>")
+    regions = stage(pivots.select("point", F.explode("pivots").alias("pivot")), "regions")
     first = regions.groupBy("pivot").agg(F.min("point").alias("first"), F.count("point").alias("n")).filter("n > 1")
     return connected_components(regions.join(first, "pivot").select("point", "first").distinct())
 
@@ -197,7 +225,7 @@ def group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame
     near = _candidates(docs, named, text).select(F.col("id").alias("_id"))
     sets = stage(
         docs.select(key, text).join(near, F.col(key).eqNullSafe(F.col("_id")), "left_semi").select(text)
-        .mapInArrow(_sets, "point long, runs binary, pivots array<long>").dropDuplicates(["point"]),
+        .mapInArrow(_sets, "point long, size long, runs binary").dropDuplicates(["point"]),
         "sets",
     )
     family = stage(_families(sets).select(F.col("node").alias("point"), F.col("component").alias("family")), "families")
