@@ -64,4 +64,4 @@ def counter_part(number: Column) -> Column:
     return F.substring(number, start, COUNTER_WIDTH)
 
 
-WELL_FORMED_RESERVATION = r"^БР/[0-9]{2}/[0-9]{10}$"
+WELL_FORMED_RESERVATION = r"^БР/[0-9]{2}/[0-9]{10}\z"

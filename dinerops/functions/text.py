@@ -1,30 +1,21 @@
 """Text normalisation for lookup diagnostics.
 
-Spark has no Unicode normalisation function, so NFC runs in an Arrow-batched
-Pandas UDF: one call per batch of values, never per row.
+Spark has no Unicode normalisation function, so it runs on whole Arrow batches.
 """
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
-def _fold(value):
-    if value is None:
-        return None
-    return unicodedata.normalize("NFC", value.strip()).lower()
-
-
-@F.pandas_udf(StringType())
-def _fold_batch(values: pd.Series) -> pd.Series:
-    return values.map(_fold, na_action="ignore")
+def _fold(values: pa.Array) -> pa.Array:
+    return pc.utf8_lower(pc.utf8_normalize(pc.utf8_trim_whitespace(values), form="NFC"))
 
 
 def folded(col: Column) -> Column:
     """White space trimmed at both ends, Unicode NFC, lower case."""
-    return _fold_batch(col)
+    return F.arrow_udf(_fold, StringType())(col)

@@ -34,3 +34,9 @@ def time_of_day_micros(ts: Column) -> Column:
         + F.minute(ts).cast("long") * 60_000_000
         + (seconds * MICROS_PER_SECOND).cast("long")
     )
+
+
+def whole_hour(col: str) -> Column:
+    """Wall-clock time cut down to the hour, in whatever time zone the session has."""
+    at = F.col(col)
+    return F.make_timestamp_ntz(F.year(at), F.month(at), F.day(at), F.hour(at), F.lit(0), F.lit(0))

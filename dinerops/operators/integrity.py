@@ -60,11 +60,11 @@ def check_references(child: DataFrame, child_col: str, parent: DataFrame, parent
     """Child values without a parent: (relation, missing_id, rows).  Null child
     values are not orphans."""
     parents = parent.select(F.col(parent_col).alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
-    kids = child.select(F.col(child_col).alias("_fk")).filter(F.col("_fk").isNotNull())
-    orphans = kids.join(parents, kids["_fk"] == parents["_pk"], "left_anti")
-    return orphans.groupBy(F.col("_fk").alias("missing_id")).agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(relation).alias("relation"), "missing_id", "rows"
+    kids = child.filter(F.col(child_col).isNotNull()).groupBy(F.col(child_col).alias("missing_id")).agg(
+        F.count(F.lit(1)).alias("rows")
     )
+    orphans = kids.join(parents, kids["missing_id"] == parents["_pk"], "left_anti")
+    return orphans.select(F.lit(relation).alias("relation"), "missing_id", "rows")
 
 
 def delete_cascade(keys: DataFrame, parent: DataFrame, parent_col: str, child: DataFrame, child_col: str):

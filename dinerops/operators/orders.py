@@ -11,6 +11,8 @@ gathering a hot order in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,6 +85,7 @@ def apply_order_calls(
     menu: DataFrame,
     order_items: DataFrame,
     base: DataFrame | None = None,
+    keep: Callable[[str, DataFrame], DataFrame] = lambda _name, df: df,
 ) -> dict[str, DataFrame]:
     """Apply order-line calls (and, optionally, reset calls) in call order.
 
@@ -91,7 +94,8 @@ def apply_order_calls(
     (order_id, total_price: the stored total after the calls, for touched orders)
     and ``order_items`` (the table after the calls).  ``base`` (order_id,
     base_amount, base_lines), when given, replaces the sums of stored lines: callers
-    that carry running totals from earlier batches pass them this way.
+    that carry running totals from earlier batches pass them this way.  ``keep`` gets
+    the frames that several results come from, and may return a stored copy of them.
     """
     lines = _resolve(
         line_calls.select("request_id", ORDER, BUCKET, "order_number", "menu_name", "quantity"), timeline
@@ -104,6 +108,7 @@ def apply_order_calls(
             (F.col("quantity") < 1, oc.QUANTITY_BELOW_ONE),
         ),
     )
+    lines = keep("judged_lines", lines)
     ok = lines.filter(F.col("outcome") == oc.OK).select(
         "request_id", ORDER, BUCKET, "order_id", "menu_id", "quantity", F.col("price").alias("item_price"),
         line_amount("quantity", "price").alias("amount"),
@@ -142,6 +147,7 @@ def apply_order_calls(
         to_money(F.when(F.col("seg").isNull(), F.coalesce(F.col("base_amount"), F.lit(0))).otherwise(F.lit(0))
                  + F.col("run_amount")),
     )
+    ok_run = keep("running_lines", ok_run)
     line_out = lines.join(ok_run.select("request_id", "order_total"), "request_id", "left").select(
         "request_id", ORDER, "outcome", "order_total", "order_id", "menu_id", "quantity",
         F.col("price").alias("item_price"),
@@ -151,7 +157,7 @@ def apply_order_calls(
     result = {"lines": line_out}
     if resets is not None:
         prev = running(ok_resets, ["order_id"], F.col(ORDER), "prev_seg", "max", inclusive=False)
-        seg_lines = ok_seg.groupBy("order_id", "seg").agg(F.count(F.lit(1)).alias("seg_lines"))
+        seg_lines = ok_run.groupBy("order_id", "seg").agg(F.count(F.lit(1)).alias("seg_lines"))
         prev = prev.join(
             seg_lines,
             (prev["order_id"] == seg_lines["order_id"]) & prev["prev_seg"].eqNullSafe(seg_lines["seg"]),
@@ -169,15 +175,15 @@ def apply_order_calls(
             ok_resets.select("order_id", ORDER, F.lit(0).cast("decimal(10,2)").alias("total"))
         )
         last_reset = ok_resets.groupBy("order_id").agg(F.max(ORDER).alias("last_reset"))
-        kept_new = ok_seg.join(last_reset, "order_id", "left").filter(F.col("seg").eqNullSafe(F.col("last_reset")))
+        kept_new = ok_run.join(last_reset, "order_id", "left").filter(F.col("seg").eqNullSafe(F.col("last_reset")))
         kept_old = order_items.join(last_reset.select("order_id"), "order_id", "left_anti")
     else:
-        kept_new, kept_old = ok_seg, order_items
+        kept_new, kept_old = ok_run, order_items
 
     result["totals"] = last_events.groupBy("order_id").agg(F.max_by("total", ORDER).alias("total_price"))
     result["new_lines"] = kept_new.select("order_id", "menu_id", "quantity", "item_price")
-    result["order_items"] = kept_old.select("order_id", "menu_id", "quantity", "item_price").unionByName(
-        result["new_lines"]
+    result["order_items"] = kept_old.select(*order_items.columns).unionByName(
+        result["new_lines"], allowMissingColumns=True
     )
     return result
 

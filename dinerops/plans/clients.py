@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dinerops.operators import load, lookups
 from dinerops.operators import outcomes as oc
+from dinerops.operators.components import connected_components
 from dinerops.operators.ordering import ORDER, Ordering, assign_sequence
 from dinerops.plans import state
 from dinerops.sources.tables import dedupe, read_full
@@ -38,48 +39,25 @@ def clients_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     client = state.client(spark, data_dir)
     judged = judge_feed(_feed(spark, data_dir), client).filter(F.col("outcome") == oc.INSERTED)
     new = assign_sequence(judged, "id", base=lookups.next_ids(client).scalar())
-    return client.unionByName(new.select(*client.columns))
+    known = [c for c in client.columns if c in new.columns]
+    return client.unionByName(new.select(*known), allowMissingColumns=True)
 
 
-def client_identity_groups(spark: SparkSession, data_dir: str, max_rounds: int = 64) -> DataFrame:
+def client_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group clients linked by an equal passport or card number, directly or through
     a chain; each group is named by its smallest client id.
 
     Each shared value links its clients to the value's smallest client (a star, so
-    no pairs are formed); the components of that graph come from rounds of
-    min-label propagation with pointer jumping, checkpointed every round.
+    no pairs are formed).  Clients that share nothing are groups of their own.
     """
     client = read_full(spark, data_dir, "client").select("id", "passport", "card_number")
-    values = client.select("id", F.concat(F.lit("p:"), F.col("passport")).alias("v")).filter(
-        F.col("passport").isNotNull()
-    ).unionByName(
-        client.select("id", F.concat(F.lit("c:"), F.col("card_number")).alias("v")).filter(
-            F.col("card_number").isNotNull()
-        )
+    values = client.select(
+        "id", F.explode(F.array(F.concat(F.lit("p:"), "passport"), F.concat(F.lit("c:"), "card_number"))).alias("v")
+    ).filter("v is not null")
+    hub = values.groupBy("v").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("hub <> last")
+    groups = connected_components(values.join(hub, "v").select("id", "hub"))
+    labels = client.join(groups, client["id"] == groups["node"], "left").select(
+        "id", F.coalesce("component", "id").alias("group_id")
     )
-    hub = values.groupBy("v").agg(F.min("id").alias("hub"))
-    star = values.join(hub, "v").filter(F.col("id") != F.col("hub")).select(
-        F.col("id").alias("a"), F.col("hub").alias("b")
-    ).distinct()
-    edges = star.unionByName(star.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
-    labels = client.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        via = edges.join(labels.select(F.col("id").alias("b"), F.col("label").alias("nl")), "b").groupBy("a").agg(
-            F.min("nl").alias("nl")
-        )
-        step = labels.join(via.withColumnRenamed("a", "id"), "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
-        )
-        jumped = step.join(step.select(F.col("id").alias("label"), F.col("label").alias("ll")), "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("identity groups did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("group_id"), "group_size")
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select("id", "group_id", "group_size")

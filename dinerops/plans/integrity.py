@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from dinerops.functions import keys
 from dinerops.operators import integrity as ops
 from dinerops.plans import state
+from dinerops.session import fresh_dir
 from dinerops.sources import schemas
+from dinerops.sources.staging import stage
 from dinerops.sources.tables import read_table
 
 # Length limits of the migrated key columns and the ingredient name.
@@ -25,43 +27,46 @@ def _migrated(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return df.withColumn(key, fill)
 
 
-def _key_report(df: DataFrame, table: str, key: str, limit: int) -> DataFrame:
-    long = ops.check_columns(df, table, "id", [key], {key: limit})
-    repeated = ops.check_unique(df, table, F.col(key)).select(
-        "table_name", F.lit(None).cast("long").alias("row_id"), F.lit(key).alias("column_name"),
-        F.lit("REPEATED").alias("rule"),
-    )
-    return long.unionByName(repeated)
+def key_faults(df: DataFrame, table: str, key: str, limit: int) -> DataFrame:
+    """Every row whose key is too long or also held by another row, with its id and key.
 
+    A key held often is counted before the shuffle, and joined back to its rows."""
+    rows = df.select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"), F.col(key).alias("key_value"))
+    repeated = rows.groupBy("key_value").count().filter("count > 1 and key_value is not null").select("key_value")
+    return (
+        rows.filter(F.length("key_value") > limit).withColumn("fault", F.lit("TOO_LONG"))
+        .unionByName(rows.join(repeated, "key_value", "left_semi").withColumn("fault", F.lit("REPEATED")))
+        .distinct()
+    )
 
-def migrate_clients(spark: SparkSession, data_dir: str, publish_to: str | None = None) -> DataFrame:
-    """The migrated client table; written to ``publish_to`` only if the codes are
-    present, at most 20 characters and unique."""
-    df = _migrated(spark, data_dir, "client")
-    if publish_to is not None:
-        ops.require_clean(_key_report(df, "client", "client_code", CODE_MAX), "client codes")
-        df.write.parquet(f"{publish_to}/client.parquet")
-    return df
 
+def key_migration_gate(spark: SparkSession, data_dir: str, publish_to: str | None = None) -> DataFrame:
+    """Publish each migrated table only if its keys hold; returns every faulty row.
 
-def migrate_orders(spark: SparkSession, data_dir: str, publish_to: str | None = None) -> DataFrame:
-    """The migrated order table; written to ``publish_to`` only if the numbers are
-    present, at most 20 characters and unique."""
-    df = _migrated(spark, data_dir, "guest_orders")
-    if publish_to is not None:
-        ops.require_clean(_key_report(df, "guest_orders", "order_number", ORDER_NUMBER_MAX), "order numbers")
-        df.write.parquet(f"{publish_to}/guest_orders.parquet")
-    return df
+    A table without faults is written to ``publish_to`` (a new folder under the shared
+    folder by default) with all its columns.  A faulty one is not.  The fault report is
+    written beside them."""
+    folder = publish_to or fresh_dir(spark, "migrated")
+    reports = []
+    for table, key, limit in (("client", "client_code", CODE_MAX), ("guest_orders", "order_number", ORDER_NUMBER_MAX)):
+        migrated = _migrated(spark, data_dir, table)
+        faults = stage(key_faults(migrated, table, key, limit), "key-faults")
+        if faults.isEmpty():
+            migrated.write.parquet(f"{folder}/{table}.parquet")
+        reports.append(faults)
+    report = reports[0].unionByName(reports[1])
+    report.write.parquet(f"{folder}/key_faults.parquet")
+    return report
 
 
 def migrate_client_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client's code after the migration (kept when present, filled when null)."""
-    return migrate_clients(spark, data_dir).select("id", "client_code")
+    return _migrated(spark, data_dir, "client").select("id", "client_code")
 
 
 def migrate_order_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's number after the migration (kept when present, filled from the id)."""
-    return migrate_orders(spark, data_dir).select("id", "order_number")
+    return _migrated(spark, data_dir, "guest_orders").select("id", "order_number")
 
 
 def migrated_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,8 @@ PROCEDURES = [
 ]
 INPUTS = ["service_calls", "client", "waiter", "restaurant_table", "menu", "ingredient", "menu_ingredient",
           "guest_orders", "order_items", "reservation", "reservation_tables", "reservation_items"]
+# To be raised with every change of what the replay writes, so that no earlier run is taken up.
+RULES_VERSION = 2
 OUTCOME_COLUMNS = ["request_id", "procedure", "outcome", "reservation_number", "order_total"]
 
 
@@ -96,7 +98,7 @@ def replay_frames(spark: SparkSession, data_dir: str, calls: DataFrame, order: O
     t = keep("tables", catalog.add_tables(of("restaurant_table_insert"), tables))
     t_ok = keep("tables_ok", assign_sequence(t.filter(F.col("outcome") == oc.OK), "table_id", base=_max_id(tables)))
     tables_after = tables.unionByName(
-        t_ok.select(F.col("table_id").alias("id"), "table_number", "seats_count")
+        t_ok.select(F.col("table_id").alias("id"), "table_number", "seats_count"), allowMissingColumns=True
     )
 
     # Bookings, numbered per year; cancellations and pre-orders see earlier bookings.
@@ -116,8 +118,7 @@ def replay_frames(spark: SparkSession, data_dir: str, calls: DataFrame, order: O
     o = keep("opens", orders.open_orders(of("open_order"), client, waiter, guest_orders))
     o_ok = keep("opens_ok", assign_sequence(orders.opened_rows(o), "order_id", base=_max_id(guest_orders)))
     lines = orders.apply_order_calls(of("order_add_item_recalc"), of("reset_order"),
-                                     orders.order_timeline(guest_orders, o_ok), menu, order_items)
-    lines = {name: df if name == "order_items" else keep(f"order_{name}", df) for name, df in lines.items()}
+                                     orders.order_timeline(guest_orders, o_ok), menu, order_items, keep=keep)
     opened = o_ok.select(F.col("order_id").alias("id"), *[c for c in STATE["guest_orders"].names if c != "id"])
 
     out = (
@@ -146,14 +147,15 @@ def replay_frames(spark: SparkSession, data_dir: str, calls: DataFrame, order: O
             "left_anti",
         ),
         "menu_ingredient": menu_ingredient.unionByName(
-            ing["links"].filter(F.col("outcome") == oc.OK).select("menu_id", "ingredient_id")
+            ing["links"].filter(F.col("outcome") == oc.OK).select("menu_id", "ingredient_id"), allowMissingColumns=True
         ),
-        "guest_orders": orders.apply_totals(guest_orders.unionByName(opened), lines["totals"]),
+        "guest_orders": orders.apply_totals(guest_orders.unionByName(opened, allowMissingColumns=True), lines["totals"]),
         "order_items": lines["order_items"],
-        "reservation": reservations.apply_cancellations(reservation.unionByName(new_res), c),
-        "reservation_tables": res_tables.unionByName(b_ok.select("reservation_id", "table_id")),
+        "reservation": reservations.apply_cancellations(reservation.unionByName(new_res, allowMissingColumns=True), c),
+        "reservation_tables": res_tables.unionByName(b_ok.select("reservation_id", "table_id"), allowMissingColumns=True),
         "reservation_items": res_items.unionByName(
-            p.filter(F.col("outcome") == oc.OK).select("reservation_id", "menu_id", "quantity", "serve_time")
+            p.filter(F.col("outcome") == oc.OK).select("reservation_id", "menu_id", "quantity", "serve_time"),
+            allowMissingColumns=True,
         ),
     }
 
@@ -194,8 +196,8 @@ def run_replay(spark: SparkSession, data_dir: str, folder: str, stop_after: int
 
 
 def resume_folder(spark: SparkSession, data_dir: str) -> str:
-    """The run folder for these inputs: the same while the inputs stay the same."""
-    return f"{shared_dir(spark)}/dinerops/replay-{snapshot.input_fingerprint(spark, data_dir, INPUTS)}"
+    """The run folder for these inputs and rules: the same while both stay the same."""
+    return f"{shared_dir(spark)}/dinerops/replay-v{RULES_VERSION}-{snapshot.input_fingerprint(spark, data_dir, INPUTS)}"
 
 
 def _outcomes_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,7 +226,7 @@ def write_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls per (procedure, outcome) after replaying the whole feed."""
-    frames = replay_frames(spark, data_dir, unique_calls(spark, data_dir))
+    frames = replay_frames(spark, data_dir, unique_calls(spark, data_dir), stage=fresh_dir(spark, "summary"))
     return frames["outcomes"].groupBy("procedure", "outcome").agg(F.count(F.lit(1)).alias("calls"))
 
 

@@ -132,7 +132,7 @@ def approx_distinct_clients_per_month(spark: SparkSession, data_dir: str, rsd: f
     )
 
 
-def approx_line_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 100_000) -> DataFrame:
+def approx_line_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of line amounts (quantile sketch)."""
     probs = [0.5, 0.9, 0.99]
     items = state.table(spark, data_dir, "order_items").filter(

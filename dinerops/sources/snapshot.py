@@ -10,6 +10,7 @@ can resume and rewrite only the tables that are missing.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,13 +37,21 @@ def modified(spark: SparkSession, path: str) -> int | None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file through the cluster file system."""
+    """Write a small marker file through the cluster file system.
+
+    The marker gets its name only once it is whole.  One that exists already stays.
+    """
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    _, unfinished = _fs(spark, f"{path}.{uuid.uuid4().hex}.part")
+    out = fs.create(unfinished, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(p) or not fs.rename(unfinished, p):
+        fs.delete(unfinished, False)
+        if not fs.exists(p):
+            raise OSError(f"cannot write {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

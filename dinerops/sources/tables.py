@@ -43,8 +43,8 @@ def stored_schema(spark: SparkSession, data_dir: str, name: str):
 def read_table(spark: SparkSession, data_dir: str, name: str, create_missing: bool = False) -> DataFrame:
     """Read one table with its declared schema.
 
-    Declared columns keep the order they have in the files; a declared column the
-    files lack is left out, so the key migration can add it in its own place.
+    Columns keep the order they have in the files, undeclared ones included; a declared
+    column the files lack is left out, so the key migration can add it in its own place.
     With ``create_missing`` an absent table comes back empty with the full schema.
     """
     declared = schemas.ALL[name]
@@ -54,22 +54,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str, create_missing: bo
             raise FileNotFoundError(table_path(data_dir, name))
         return spark.createDataFrame([], declared)
     declared_types = {f.name: f.dataType for f in declared.fields}
-    present = []
     for field in stored.fields:
-        want = declared_types.get(field.name)
-        if want is None:
-            continue
+        want = declared_types.get(field.name, field.dataType)
         if field.dataType != want:
             raise SchemaMismatch(
                 f"{name}.{field.name} is stored as {field.dataType.simpleString()}, declared {want.simpleString()}"
             )
-        present.append(field.name)
-    read_schema = schemas.T.StructType([f for f in declared.fields if f.name in present])
-    return spark.read.schema(read_schema).parquet(table_path(data_dir, name)).select(*present)
+    return spark.read.schema(stored).parquet(table_path(data_dir, name))
 
 
 def read_full(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with every declared column, in declared order (absent ones null)."""
+    """Read a table with every declared column, in declared order (absent ones null).
+
+    Undeclared columns of state tables follow them; those of feeds are left out."""
     df = read_table(spark, data_dir, name, create_missing=True)
     from pyspark.sql import functions as F
 
@@ -77,7 +74,9 @@ def read_full(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
         for f in schemas.ALL[name].fields
     ]
-    return df.select(*cols)
+    declared = set(schemas.ALL[name].names)
+    more = [c for c in df.columns if c not in declared] if name in schemas.STATE else []
+    return df.select(*cols, *more)
 
 
 def unique_calls(spark: SparkSession, data_dir: str, procedure: str | None = None) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark.sql import types as T
 
 from dinerops.sources import schemas, snapshot
 
-# How late a repeated delivery may arrive and still be recognised.
-DEFAULT_RETENTION = "7 days"
+# Files that one micro-batch reads, so a backlog is worked off in bounded pieces.
+FILES_PER_BATCH = 64
+_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Batches between compactions of state carried from batch to batch.
 COMPACT_EVERY = 16
 
@@ -25,17 +27,17 @@ def source_path(data_dir: str, name: str) -> str:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schemas.FEEDS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)
     return reader.parquet(source_path(data_dir, name))
 
 
-def unique_stream(stream: DataFrame, key: str, event_time: str, retention: str = DEFAULT_RETENTION) -> DataFrame:
-    """Drop repeated deliveries of ``key`` across batches; state is kept until the
-    watermark on ``event_time`` passes ``retention``."""
-    # Watermarks need a zone-aware timestamp; the converted copy only times state out.
-    marked = stream.withColumn("_event_ts", F.col(event_time).cast("timestamp"))
-    return marked.withWatermark("_event_ts", retention).dropDuplicatesWithinWatermark([key]).drop("_event_ts")
+def unique_stream(stream: DataFrame, key: str) -> DataFrame:
+    """Drop repeated deliveries of ``key``, however late any delivery arrives.
+
+    The keys seen so far are the stream's state and are never timed out, as a time limit
+    would also drop first deliveries that come late.  They lie in RocksDB, on disk.
+    """
+    return stream.dropDuplicates([key])
 
 
 class BatchOutputs:
@@ -58,24 +60,27 @@ class BatchOutputs:
             )
         snapshot.write_text(self.spark, f"{self.root}/_commits/{batch_id}", attempt)
 
-    def committed(self, before: int | None = None) -> dict[int, str]:
+    def committed(self, before: int | None = None, since: int = 0) -> dict[int, str]:
+        """The attempt of each committed batch from ``since`` on; other markers stay unread."""
         path = f"{self.root}/_commits"
         if not snapshot.exists(self.spark, path):
             return {}
         fs, p = snapshot._fs(self.spark, path)
         found = {}
         for st in fs.listStatus(p):
+            if not st.getPath().getName().isdigit():
+                continue
             b = int(st.getPath().getName())
-            if before is None or b < before:
+            if b >= since and (before is None or b < before):
                 found[b] = snapshot.read_text(self.spark, st.getPath().toString()).strip()
         return found
 
     def read(self, name: str, schema: T.StructType, before: int | None = None, since: int = 0) -> DataFrame:
         """All committed rows of output ``name`` (with ``batch_id``), optionally only
-        from batches ``since`` <= batch < ``before``."""
+        from batches ``since`` <= batch < ``before``.  A committed output that is gone
+        fails the read."""
         full = _with_batch(schema)
-        paths = [f"{self.root}/{name}/{b}-{a}" for b, a in sorted(self.committed(before).items()) if b >= since]
-        paths = [p for p in paths if snapshot.exists(self.spark, p)]
+        paths = [f"{self.root}/{name}/{b}-{a}" for b, a in sorted(self.committed(before, since).items())]
         if not paths:
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).parquet(*paths)
@@ -143,9 +148,12 @@ def run_until_caught_up(
         finally:
             batch.unpersist()
 
+    conf = stream.sparkSession.conf
+    store = conf.get(_STORE)
     for frame in lookups:
         frame.persist()
     try:
+        conf.set(_STORE, _ROCKSDB)
         query = (
             stream.writeStream.foreachBatch(persisted)
             .option("checkpointLocation", checkpoint)
@@ -154,5 +162,6 @@ def run_until_caught_up(
         )
         query.awaitTermination()
     finally:
+        conf.set(_STORE, store)
         for frame in lookups:
             frame.unpersist()
