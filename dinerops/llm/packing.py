@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinerops.llm.pieces import ByteLevel
+from dinerops.llm.pieces import CUT_BYTES, ByteLevel
 from dinerops.llm.textblocks import blocks
 
 SIZE = 2048
@@ -101,7 +101,7 @@ def _pack(shared, end: int, size: int):
         kind = pa.null()
         for batch in batches:
             keys, kind, at = batch.column(0).to_pylist(), batch.column(0).type, 0
-            for texts in blocks(batch.column(1)):
+            for texts in blocks(batch.column(1), CUT_BYTES):
                 ids, bounds = shared.value.tokens(texts)
                 for k in range(len(texts)):
                     own = np.append(ids[bounds[k] : bounds[k + 1]], np.int32(end)).astype("<u4")

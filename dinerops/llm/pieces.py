@@ -16,8 +16,10 @@ import pyarrow.compute as pc
 
 from dinerops.llm.textblocks import SPACE, utf8
 
-CACHED = 200_000  # pieces that a worker remembers before it starts anew
+CACHED = 300_000  # pieces that a worker remembers before it starts anew
 LONG = 200  # longer pieces are not remembered
+# Bytes of text cut at a time: larger blocks repeat more pieces, which are looked up once.
+CUT_BYTES = 4 << 20
 _MARK = "▁"  # stands for a space in SentencePiece vocabularies
 
 # Characters with Unicode's White_Space property beyond ASCII.
@@ -136,8 +138,11 @@ class ByteLevel(Encoder):
 
     def load(self):
         if self.model is None:
+            import os
             import re
 
+            # Spark runs a task on every core; threads of the library's own would only wait.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
             from tokenizers import Tokenizer
 
             self.model = Tokenizer.from_str(self.vocabulary.decode())

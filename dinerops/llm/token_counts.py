@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinerops.llm.pieces import CACHED, LONG, Encoder
+from dinerops.llm.pieces import CACHED, CUT_BYTES, LONG, Encoder
 from dinerops.llm.textblocks import blocks, hashes, sums, utf8
 
 SAMPLE = 5_000  # documents from which frequent pieces are learnt
@@ -85,7 +85,7 @@ def _count(shared):
         table = shared.value
         for batch in batches:
             at = 0
-            for texts in blocks(batch.column(1)):
+            for texts in blocks(batch.column(1), CUT_BYTES):
                 pieces = table.encoder.cut(texts)
                 tokens = sums(table.of(pieces.distinct)[pieces.code], pieces.bounds)
                 size = np.diff(utf8(texts)[1])
