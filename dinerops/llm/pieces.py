@@ -133,8 +133,24 @@ class SentencePieces(Encoder):
         return [x[skip:] for x in self.model.encode(["\n" + p for p in pieces], num_threads=1)]
 
 
+# How byte-level vocabularies split text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _byte_ranks(vocab: dict[str, int]) -> dict[bytes, int]:
+    """A byte-level vocabulary by its bytes.  Printable Latin-1 characters stand for their own
+    byte, and the characters from 256 on for the remaining bytes in order."""
+    own = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte = {chr(b): b for b in own} | {chr(256 + k): b for k, b in enumerate(sorted(set(range(256)) - set(own)))}
+    return {bytes(byte[c] for c in token): rank for token, rank in vocab.items()}
+
+
 class ByteLevel(Encoder):
-    """A byte-level vocabulary file of the tokenizers library."""
+    """A byte-level vocabulary file of the tokenizers library, whose ids follow its merges.
+
+    Pieces without added tokens are encoded by tiktoken from the same vocabulary, which is
+    several times faster for short ones.
+    """
 
     def load(self):
         if self.model is None:
@@ -146,8 +162,14 @@ class ByteLevel(Encoder):
             from tokenizers import Tokenizer
 
             self.model = Tokenizer.from_str(self.vocabulary.decode())
-            added = [t["content"] for t in json.loads(self.vocabulary).get("added_tokens", [])]
+            import tiktoken
+
+            file = json.loads(self.vocabulary)
+            added = [t["content"] for t in file.get("added_tokens", [])]
             self.whole = "|".join([f"[{WIDE_SPACES}]", *map(re.escape, added)])
+            self.special = re.compile("|".join(map(re.escape, added)) or r"(?!)")
+            ranks = _byte_ranks({t: i for t, i in file["model"]["vocab"].items() if t not in added})
+            self.fast = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         return self.model
 
     def cut(self, texts: pa.Array) -> Pieces:
@@ -155,7 +177,8 @@ class ByteLevel(Encoder):
         return spaced_words(texts, self.whole)
 
     def encode(self, pieces: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.load().encode_batch_fast(pieces, add_special_tokens=False)]
+        model, special, fast = self.load(), self.special.search, self.fast.encode_ordinary
+        return [model.encode(p, add_special_tokens=False).ids if special(p) else fast(p) for p in pieces]
 
 
 def read_vocabulary(path: str) -> bytes:
