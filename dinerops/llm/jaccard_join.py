@@ -13,8 +13,9 @@ run.  Two documents are linked when 100 * shared >= 80 * all runs of the two.
    the regions of its first fifth of pivots and one more: linked points meet in a region.
    Regions that share points form a family.
 4. Families are joined exactly, by pivots and triangle-inequality windows
-   (`jaccard_regions.py`).  A family above `BLOCK` points is cut into blocks, and each pair
-   of blocks is one task.  Only links that connect groups are kept, never all pairs.
+   (`jaccard_regions.py`).  A family above `BLOCK` points is divided by size, since linked
+   sets are of similar size.  What is still too large is cut into blocks, and each pair of
+   blocks is one task.  Only links that connect groups are kept, never all pairs.
 
 Texts that are null or without words have an empty set and are linked with nothing.  Equal
 keys are one document if their texts are equal.
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinerops.llm.jaccard_regions import Sets, connect
@@ -36,8 +37,11 @@ from dinerops.sources.staging import stage
 
 PENDING = 1_000_000  # runs that a task gathers before it sends them
 PART = 6_000_000  # runs that one task compares
+MARKS = 1 << 25  # bits of the map that tells which documents are candidates
 CROWDED = 1 << 18  # runs that make up at least one in so many are the last pivots of a point
-BLOCK = 4096  # points of a family that are joined at a time
+BLOCK = 4096  # points of a family that are joined at a time,
+BLOCK_RUNS = 1 << 21  # or fewer if they have more runs than this
+GRADE = 1.2501  # linked sets lie in one class of size or in neighbouring ones; above 1 / (1 - RADIUS)
 
 
 def run_sets(texts: pa.Array) -> tuple[Sets, np.ndarray]:
@@ -141,12 +145,33 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table({"point": points[kept], "shared": found[kept]})
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in blocks(batch.column(0)):
-            sets, name = run_sets(texts)
-            runs = pa.array([sets[k].tobytes() for k in range(len(texts))], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(sets.size), runs], ["point", "size", "runs"])
+def _mark(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(MARKS))
+
+
+def _marked(mark: Column, marks: DataFrame) -> np.ndarray:
+    """A bitmap of `MARKS` bits, in words of 64, of the marks that occur."""
+    words = marks.groupBy(F.shiftright(mark, 6).alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), mark.bitwiseAND(F.lit(63)).cast("int"))).alias("bits")
+    ).toArrow()
+    bitmap = np.zeros(MARKS // 64, np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bitmap
+
+
+def _sets(bitmap):
+    """The sets of texts whose mark is in the bitmap."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            mark = batch.column(0).to_numpy()
+            known = (bitmap.value[mark >> 6] >> (mark & 63)) & 1
+            for texts in blocks(batch.column(1).filter(pa.array(known == 1))):
+                sets, name = run_sets(texts)
+                runs = pa.array([sets[k].tobytes() for k in range(len(texts))], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(sets.size), runs], ["point", "size", "runs"])
+
+    return run
 
 
 def _crowds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,6 +238,35 @@ def _families(sets: DataFrame) -> DataFrame:
     return connected_components(regions.join(first, "pivot").select("point", "first").distinct())
 
 
+def _blocks() -> Column:
+    """How many blocks the points of each group need."""
+    return F.ceil(F.greatest(F.count("point") / BLOCK, F.sum("size") / BLOCK_RUNS)).cast("int")
+
+
+def _regions(members: DataFrame) -> DataFrame:
+    """Where each point is compared: cut, place, pair, family, point.
+
+    Linked sets differ in size by a fifth at most.  A family too large for one block is
+    divided into classes of size, and each point also joins the next larger class.
+    """
+    grade = F.floor(F.log("size") / F.log(F.lit(GRADE)))
+    grades = F.when(F.col("blocks") == 1, F.array(F.lit(-1).cast("long"))).otherwise(F.array(grade, grade + 1))
+    members = members.join(members.groupBy("family").agg(_blocks().alias("blocks")), "family").select(
+        "family", "point", "size", F.explode(grades).alias("grade")
+    )
+    found = members.groupBy("family", "grade").agg(_blocks().alias("cuts"), F.count("point").alias("n")).filter("n > 1")
+    total = members.agg(F.coalesce(_blocks(), F.lit(1))).first()[0]
+    cuts, own = F.col("cuts"), F.pmod(F.xxhash64("point"), F.col("cuts")).cast("int")
+    pairs = F.transform(
+        F.sequence(F.lit(0), cuts - 1), lambda k: F.struct(F.least(k, own).alias("i"), F.greatest(k, own).alias("j"))
+    )
+    region = F.xxhash64("family", "grade")
+    return members.join(found, ["family", "grade"]).select(
+        (cuts > 1).alias("cut"), F.when(cuts == 1, F.pmod(region, F.lit(max(1, total)))).otherwise(region).alias("place"),
+        F.explode(pairs).alias("pair"), region.alias("family"), "point",
+    )
+
+
 def group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each document: key, n_shingles, component_id.
 
@@ -222,27 +276,18 @@ def group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame
     named = stage(
         docs.select(F.col(key).alias("id"), F.col(text)).mapInArrow(_names, f"id {kind}, point long, size long"), "points"
     )
-    near = _candidates(docs, named, text).select(F.col("id").alias("_id"))
+    near = stage(_candidates(docs, named, text), "candidates")
+    # Most other texts are left out before any shuffle; the join drops the rest of them.
+    bitmap = docs.sparkSession.sparkContext.broadcast(_marked(_mark("id"), near))
     sets = stage(
-        docs.select(key, text).join(near, F.col(key).eqNullSafe(F.col("_id")), "left_semi").select(text)
-        .mapInArrow(_sets, "point long, size long, runs binary").dropDuplicates(["point"]),
+        docs.select(_mark(key).alias("mark"), text).mapInArrow(_sets(bitmap), "point long, size long, runs binary")
+        .join(near, "point", "left_semi").dropDuplicates(["point"]),
         "sets",
     )
     family = stage(_families(sets).select(F.col("node").alias("point"), F.col("component").alias("family")), "families")
     every = family.unionByName(family.select(F.col("family").alias("point"), "family").distinct())
-    size = every.groupBy("family").agg(F.count("point").alias("n"))
-    members = every.join(size, "family").join(sets.select("point", "runs"), "point")
-    cuts = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("point"), cuts).cast("int")
-    pairs = F.transform(
-        F.sequence(F.lit(0), cuts - 1), lambda k: F.struct(F.least(k, own).alias("i"), F.greatest(k, own).alias("j"))
-    )
-    buckets = max(1, every.count() // BLOCK)
-    place = F.when(cuts == 1, F.pmod(F.xxhash64("family"), F.lit(buckets))).otherwise(F.col("family"))
-    links = (
-        members.select("family", "point", "runs", place.alias("place"), F.explode(pairs).alias("pair"), (cuts > 1).alias("cut"))
-        .groupBy("cut", "place", "pair").applyInArrow(_join, "a long, b long")
-    )
+    placed = stage(_regions(every.join(sets.select("point", "size"), "point")), "places")
+    links = placed.join(sets.select("point", "runs"), "point").groupBy("cut", "place", "pair").applyInArrow(_join, "a long, b long")
     groups = connected_components(links).withColumnsRenamed({"node": "point", "component": "of"})
     points = named.filter("size > 0").groupBy("point").agg(F.min("id").alias("least")).join(groups, "point", "left")
     points = points.withColumn("of", F.coalesce("of", "point"))
