@@ -160,28 +160,36 @@ def replay_frames(spark: SparkSession, data_dir: str, calls: DataFrame, order: O
     }
 
 
-def _staged_calls(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """The de-duplicated feed, written once per run and partitioned by procedure so
-    each procedure's read prunes to its own files."""
+def _staged_calls(spark: SparkSession, data_dir: str, folder: str, procedures: list[str] | None) -> DataFrame:
+    """The de-duplicated calls to apply, written once per run and partitioned by procedure
+    so each procedure's read prunes to its own files."""
     if not snapshot.table_done(spark, folder, "_calls"):
-        unique_calls(spark, data_dir).write.mode("overwrite").partitionBy("procedure").parquet(f"{folder}/_calls")
+        calls = unique_calls(spark, data_dir)
+        if procedures is not None:
+            calls = calls.filter(F.col("procedure").isin(procedures))
+        calls.write.mode("overwrite").partitionBy("procedure").parquet(f"{folder}/_calls")
         snapshot.write_text(spark, f"{folder}/_done/_calls", "")
     return spark.read.schema(FEEDS["service_calls"]).parquet(f"{folder}/_calls").select(
         *FEEDS["service_calls"].names
     )
 
 
-def run_replay(spark: SparkSession, data_dir: str, folder: str, stop_after: int | None = None) -> str:
+def run_replay(spark: SparkSession, data_dir: str, folder: str, stop_after: int | None = None,
+               procedures: list[str] | None = None) -> str:
     """Replay into ``folder`` (a new folder, or the folder of an interrupted run on
     the same inputs) and mark it complete.  Tables already marked done are kept.
 
+    ``procedures`` names the kinds of call to apply, all by default; the others leave no
+    trace in the written tables.  A restarted run keeps the calls it began with.
     ``stop_after`` stops the run after that many table writes, as a crash would.
     """
     if folder.rstrip("/") == data_dir.rstrip("/"):
         raise ValueError("the replay never writes into the folder it reads")
+    if procedures is not None and (unknown := set(procedures) - set(PROCEDURES)):
+        raise ValueError(f"unknown procedures: {sorted(unknown)}")
     if snapshot.is_complete(spark, folder):
         return folder
-    frames = replay_frames(spark, data_dir, _staged_calls(spark, data_dir, folder), stage=folder)
+    frames = replay_frames(spark, data_dir, _staged_calls(spark, data_dir, folder, procedures), stage=folder)
     written = 0
     for name in ["outcomes"] + STATE_TABLES:
         if snapshot.table_done(spark, folder, name):

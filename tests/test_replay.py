@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
 from dinerops.plans import replay
 from dinerops.sources import snapshot
 from dinerops.sources.schemas import STATE_TABLES
 from tests import sequential
+from tests.tables import call
+from tests.test_scenarios import setup
 
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
@@ -48,3 +52,20 @@ def test_restart_after_stop_equals_one_run(spark, data_root, scratch):
 def test_replay_never_writes_its_input(spark, data_root):
     with pytest.raises(ValueError):
         replay.run_replay(spark, f"{data_root}/sf0.001", f"{data_root}/sf0.001")
+
+
+def test_one_procedure_changes_only_its_tables(spark, scratch):
+    """Order lines are added and the total is written; the new dining table is left out."""
+    data_dir = setup(spark, scratch, [
+        call("restaurant_table_insert", 1, table_number="Н7", seats_count=2),
+        call("order_add_item_recalc", 2, order_number="ЗКЗ-000000001-23", menu_name="Суп мечты", quantity=2),
+        call("order_add_item_recalc", 3, order_number="ЗКЗ-000000001-23", menu_name="Нет такого", quantity=1),
+    ])
+    folder = replay.run_replay(spark, data_dir, f"{scratch}/lines", procedures=["order_add_item_recalc"])
+    rows = lambda name, *cols: sorted(tuple(r) for r in spark.read.parquet(f"{folder}/{name}.parquet").select(*cols).collect())
+    assert rows("order_items", "order_id", "menu_id", "quantity") == [(1, 1, 2)]
+    assert rows("guest_orders", "id", "total_price") == [(1, Decimal("17.00"))]
+    assert rows("restaurant_table", "id", "table_number") == [(1, "Д2"), (2, "ОБ2")]
+    assert [r[0] for r in rows("outcomes", "request_id")] == [2, 3]
+    with pytest.raises(ValueError):
+        replay.run_replay(spark, data_dir, f"{scratch}/other", procedures=["order_add_item"])
