@@ -9,6 +9,8 @@ how well each explained the training text.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 DEPTH = 5  # bytes of context
@@ -52,98 +54,105 @@ def nodes_of(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return _merge(np.concatenate(keys), np.concatenate(zeros), np.concatenate(ones))
 
 
-def weigh(grams: np.ndarray, counts: np.ndarray, top: int, least: float) -> dict[str, np.ndarray]:
-    """Weigh the subtrees below all contexts of `top` bytes whose grams are all given.
+class Level(NamedTuple):
+    """The nodes of one depth in order of their keys, weighed from below."""
 
-    Returns the nodes visited `least` times or more: depth, key, the mixed probability
-    of a one from depth `top` down to the node, visits and, for nodes at `top`, zeros,
-    ones and the log probability of everything below.
-    """
-    key, zeros, ones = nodes_of(grams, counts)
-    levels, below = [], None
-    for depth in range(DEPTH, top - 1, -1):
+    depth: int
+    key: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    stop: np.ndarray  # share of the node's own estimate against those of longer contexts
+    total: np.ndarray  # log probability of everything at and below the node
+
+
+class Mixed(NamedTuple):
+    """The nodes of one depth, mixed from above."""
+
+    depth: int
+    key: np.ndarray
+    one: np.ndarray  # probability of a one where the tree goes no deeper
+    before: np.ndarray  # what this and all shorter contexts give to that of a longer one
+    reach: np.ndarray  # weight left to longer contexts
+
+
+def _parent(key: np.ndarray, depth: int) -> np.ndarray:
+    """The nodes with one byte of context less."""
+    return ((key >> 8) & ((1 << (8 * (depth - 1))) - 1)) << 8 | (key & 255)
+
+
+def merged_above(level: Level) -> tuple[np.ndarray, ...]:
+    """Key, zeros, ones and log probability of everything below, for the nodes one depth up."""
+    return _merge(_parent(level.key, level.depth), level.zeros, level.ones, level.total)
+
+
+def weigh(
+    depth: int, key: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None, top: int
+) -> list[Level]:
+    """Weigh all levels from `depth` up to `top`, which comes first in the result."""
+    levels = []
+    while True:
         own = block_probability(zeros, ones)
         total = own if below is None else np.logaddexp(own, below) + _HALF
         stop = np.ones(len(key)) if below is None else np.exp(own + _HALF - total)
-        levels.append((depth, key, zeros, ones, stop, total))
-        if depth > top:
-            parent = ((key >> 8) & ((1 << (8 * (depth - 1))) - 1)) << 8 | (key & 255)
-            key, zeros, ones, below = _merge(parent, zeros, ones, total)
+        levels.append(Level(depth, key, zeros, ones, stop, total))
+        if depth == top:
+            return levels[::-1]
+        key, zeros, ones, below = merged_above(levels[-1])
+        depth -= 1
+
+
+def mix(levels: list[Level], above: Mixed | None = None) -> list[Mixed]:
+    """Mix the estimates of the levels, the shortest contexts first, into those `above`."""
     out = []
-    mixed = reach = None
-    for depth, key, zeros, ones, stop, total in levels[::-1]:
-        if mixed is None:
+    for depth, key, zeros, ones, stop, _ in levels:
+        if above is None:
             before, weight = np.zeros(len(key)), np.ones(len(key))
         else:
-            parent = ((key >> 8) & ((1 << (8 * (depth - 1))) - 1)) << 8 | (key & 255)
-            at = np.searchsorted(above, parent)
-            before, weight = mixed[at], reach[at]
-        estimate = (ones + 0.5) / (zeros + ones + 1.0)
-        kept = zeros + ones >= least if depth > top else np.ones(len(key), bool)
-        out.append((np.full(len(key), depth), key, before + weight * estimate, zeros + ones, zeros, ones, total, kept))
-        above, mixed, reach = key, before + weight * stop * estimate, weight * (1 - stop)
-    columns = [np.concatenate(c) for c in zip(*out)]
-    kept = columns.pop()
-    return {n: c[kept] for n, c in zip(("depth", "key", "one", "visits", "zeros", "ones", "total"), columns)}
-
-
-class ByteModel:
-    """The weighed tree, ready to give the log10 probability of bytes after their contexts."""
-
-    def __init__(self, depth: np.ndarray, key: np.ndarray, one: np.ndarray):
-        self.levels = []
-        for d in range(DEPTH, -1, -1):
-            at = np.flatnonzero(depth == d)
-            at = at[np.argsort(key[at])]
-            self.levels.append((d, key[at], one[at]))
-
-    @classmethod
-    def join(cls, nodes: dict[str, np.ndarray]) -> ByteModel:
-        """Add the empty context above subtrees of one byte, and mix it into every node."""
-        top = nodes["depth"] == 1
-        if not top.any():
-            return cls(np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0))
-        key, zeros, ones, below = _merge(
-            nodes["key"][top] & 255, *(nodes[n][top] for n in ("zeros", "ones", "total"))
-        )
-        own = block_probability(zeros, ones)
-        stop = np.exp(own + _HALF - (np.logaddexp(own, below) + _HALF))
+            at = np.searchsorted(above.key, _parent(key, depth))
+            before, weight = above.before[at], above.reach[at]
         estimate = (ones + 0.5) / (zeros + ones + 1.0)
-        at = np.searchsorted(key, nodes["key"] & 255)
-        one = stop[at] * estimate[at] + (1 - stop[at]) * nodes["one"]
-        return cls(
-            np.concatenate([nodes["depth"], np.zeros(len(key), int)]),
-            np.concatenate([nodes["key"], key]),
-            np.concatenate([one, estimate]),
+        above = Mixed(
+            depth, key, before + weight * estimate, before + weight * stop * estimate, weight * (1 - stop)
         )
+        out.append(above)
+    return out
 
-    def log10(self, grams: np.ndarray) -> np.ndarray:
-        """log10 probability of the last byte of each gram after the bytes before it.
-
-        The deepest node that the tree has decides; a decision it has never seen is even.
-        """
-        context, symbol = grams >> 8, grams & 255
-        out = np.zeros(len(grams))
-        for k in range(8):
-            prefix = (1 << k) | (symbol >> (8 - k))
-            one = np.full(len(grams), 0.5)
-            open_ = np.arange(len(grams))
-            for depth, keys, values in self.levels:
-                if not len(keys) or not len(open_):
-                    continue
-                want = (context[open_] & ((1 << (8 * depth)) - 1)) << 8 | prefix[open_]
-                at = np.minimum(np.searchsorted(keys, want), len(keys) - 1)
-                hit = keys[at] == want
-                one[open_[hit]] = values[at[hit]]
-                open_ = open_[~hit]
-            out += np.log10(np.where((symbol >> (7 - k)) & 1, one, 1 - one))
-        return out
+
+def log10(levels: list[Mixed], grams: np.ndarray) -> np.ndarray:
+    """log10 probability of the last byte of each gram after the bytes before it.
+
+    The deepest node that the tree has decides; a decision it has never seen is even.
+    """
+    context, symbol = grams >> 8, grams & 255
+    out = np.zeros(len(grams))
+    for k in range(8):
+        prefix = (1 << k) | (symbol >> (8 - k))
+        one = np.full(len(grams), 0.5)
+        open_ = np.arange(len(grams))
+        for level in levels[::-1]:
+            if not len(level.key) or not len(open_):
+                continue
+            want = (context[open_] & ((1 << (8 * level.depth)) - 1)) << 8 | prefix[open_]
+            at = np.minimum(np.searchsorted(level.key, want), len(level.key) - 1)
+            hit = level.key[at] == want
+            one[open_[hit]] = level.one[at[hit]]
+            open_ = open_[~hit]
+        out += np.log10(np.where((symbol >> (7 - k)) & 1, one, 1 - one))
+    return out
+
+
+class Known:
+    """Values of the most frequent grams; others are not a number."""
+
+    def __init__(self, grams: np.ndarray, values: np.ndarray):
+        order = np.argsort(grams)
+        self.grams, self.values = grams[order], values[order]
 
     def __getstate__(self) -> dict:
-        return {"levels": self.levels}
+        return {"grams": self.grams, "values": self.values}
 
     def lookup(self, grams: np.ndarray) -> np.ndarray:
-        """As `log10`, through a table in which each worker keeps what it has computed."""
+        """The value of each gram, through a table in which each worker keeps what it has found."""
         if not hasattr(self, "held"):
             self.held = np.full(1 << 21, -1, dtype=np.int64), np.zeros(1 << 21)
         keys, values = self.held
@@ -151,9 +160,13 @@ class ByteModel:
         out = values[slot]
         missed = np.flatnonzero(keys[slot] != grams)
         if len(missed):
-            new = np.unique(grams[missed])
-            found = self.log10(new)
-            out[missed] = found[np.searchsorted(new, grams[missed])]
-            keys[slot[missed]] = grams[missed]
-            values[slot[missed]] = out[missed]
+            new = grams[missed]
+            found = np.full(len(new), np.nan)
+            if len(self.grams):
+                at = np.minimum(np.searchsorted(self.grams, new), len(self.grams) - 1)
+                found = np.where(self.grams[at] == new, self.values[at], np.nan)
+            out[missed] = found
+            # Of grams that share a slot the last one stays, in both arrays.
+            keys[slot[missed]] = new
+            values[slot[missed]] = found
         return out
