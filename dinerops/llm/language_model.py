@@ -36,7 +36,7 @@ from dinerops.sources.staging import stage
 
 GRAMS = 1 << 21
 WORDS = 1 << 21
-TOP = 1  # last bytes of context that the grams of a subtree share
+TOP = 3  # last bytes of context that the grams of a subtree share
 GROUP = 1 << 17  # distinct grams that one task weighs at a time, on average
 _END = "\n"
 _PARTS = ["row", "id", "n_tokens", "n_known", "base", "score", "kind", "key", "n"]
