@@ -81,14 +81,13 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in 24 shards with equal numbers of rows."""
+    """Write the documents in 24 shards with equal numbers of rows, and list what each place holds."""
+    dealt = shuffle_into_shards(_table(spark, data_dir, "documents")).sortWithinPartitions("shard", "slot")
+    written = stage(dealt, "document-shards", "shard", compression="zstd")
     text = F.coalesce("text", F.lit(""))
-    docs = _table(spark, data_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
-    )
-    return shuffle_into_shards(docs).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"),
+    return written.select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

@@ -4,8 +4,10 @@
 2. How many rows a block sends to each shard is drawn from the multivariate hypergeometric
    distribution, as a shuffle of the whole table would give.  The draws form a small matrix
    of blocks and shards, whose columns add up to the exact sizes of the shards.
-3. The rows are exchanged, and each shard is permuted again.  A shard is numbered in many
-   parts for that, so that no task sorts a whole shard.
+3. Each shard is permuted again.  It is numbered in many parts for that, so that no task
+   sorts a whole shard.
+4. Steps 1 to 3 handle row numbers only.  The rows then get their places by a join, so that
+   long texts are exchanged once at most.
 
 The numbers of rows in two shards differ by one at most.  The first table written keeps the
 block and number of each row, so tasks that run again after a loss make the same choices.
@@ -67,7 +69,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 24, seed: int = 7) -> Dat
             F.struct("*").alias("doc"), (F.spark_partition_id() % BLOCKS).alias("block"),
             F.monotonically_increasing_id().alias("row"),
         ),
-        "shards",
+        "shards", compression="zstd",
     )
     counts = {r[0]: r[1] for r in rows.groupBy("block").count().collect()}
     matrix = [
@@ -78,9 +80,9 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 24, seed: int = 7) -> Dat
     )
     local = Window.partitionBy("block").orderBy(F.xxhash64("row", F.lit(seed)), "row")
     dealt = (
-        rows.withColumn("place", F.row_number().over(local))
+        rows.select("block", "row").withColumn("place", F.row_number().over(local))
         .join(F.broadcast(sent), F.col("block") == F.col("of"))  # BLOCKS rows at most
-        .select("doc", "row", F.size(F.filter("ends", lambda end: end < F.col("place"))).alias("shard"))
+        .select("row", F.size(F.filter("ends", lambda end: end < F.col("place"))).alias("shard"))
     )
     parts = max(1, sum(counts.values()) // (shards * PART))
     dealt = dealt.withColumn("part", F.pmod(F.xxhash64("row", F.lit(seed + 1)), F.lit(parts)))
@@ -89,6 +91,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 24, seed: int = 7) -> Dat
         "shard", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base")
     )
     again = Window.partitionBy("shard", "part").orderBy(F.xxhash64("row", F.lit(seed + 2)), "row")
-    numbered = dealt.withColumn("place", F.row_number().over(again)).join(base, ["shard", "part"])
+    places = dealt.withColumn("place", F.row_number().over(again)).join(base, ["shard", "part"]).select(
+        "row", "shard", (F.col("base") + F.col("place") - 1).alias("slot")
+    )
     kept = [F.col("doc")[c].alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")]
-    return numbered.select(*kept, "shard", (F.col("base") + F.col("place") - 1).alias("slot"))
+    return rows.select("doc", "row").join(places, "row").select(*kept, "shard", "slot")
