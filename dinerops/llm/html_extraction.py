@@ -1,7 +1,8 @@
 """Extracts the main text of web pages by a consensus of all pages of a host.
 
-1. Each page scores its containers by the text that they hold outside links, and votes for
-   the best one, named by the tags and classes down to it.
+1. Each page scores its containers by the text that they hold outside links.  From the best
+   one it goes up to the container of the whole article, as title, lead and body can lie
+   side by side, and votes for that, named by the tags and classes down to it.
 2. The votes of each host are counted.
 3. Every page is read again, and gives the blocks inside its host's winning container
    without menus, adverts and the like in it.  A page that lacks this container uses its own
@@ -25,8 +26,41 @@ from dinerops.sources.staging import stage
 SMALL = 100_000  # hosts up to which the winning paths are sent to every task
 
 
+def _inside(path: str, frame: str) -> bool:
+    return path == frame or path.startswith(frame + "/")
+
+
+def _whole(best: str, texts: list[str]) -> str:
+    """The container of the whole article of which `best` holds a part; `texts` are the paths of all text.
+
+    This is the enclosing article, or main if there is none or text lies right beside it.
+    Pages without these give what holds all text in the same part of the body.
+    """
+    above = [best]
+    while above[-1]:
+        above.append(above[-1].rpartition("/")[0])
+    tags = [p.rpartition("/")[2].partition(".")[0] for p in above]
+    article, main = (above[tags.index(t)] if t in tags else None for t in ("article", "main"))
+    if main and (not article or main in texts):
+        return main
+    if article:
+        return article
+    frames = [p for p, t in zip(above, tags) if t not in ("", "html", "body")]
+    if not frames:
+        return best
+    top = frames[-1]
+    around = top.rpartition("/")[0]
+    if top.rpartition("/")[2].partition(".")[0] == "table" and around in texts:
+        return around
+    parts = [t for t in texts if _inside(t, top)]
+    return next((p for p in frames if all(_inside(t, p) for t in parts)), top)
+
+
 def best_container(blocks: list[Block]) -> str | None:
-    """The container with the most text outside links; one around it counts half of that."""
+    """The container of the article around the most text outside links.
+
+    To find that text, a container around another one counts half of what the inner one holds.
+    """
     scores: dict[str, float] = {}
     for block in blocks:
         if not block.around:
@@ -37,7 +71,10 @@ def best_container(blocks: list[Block]) -> str | None:
                 path = path.rpartition("/")[0]
                 if not path:
                     break
-    return max(sorted(scores), key=scores.get) if scores else None
+    if not scores:
+        return None
+    texts = [b.path for b in blocks if not b.around and 2 * b.linked < len(b.text)]
+    return _whole(max(sorted(scores), key=scores.get), texts)
 
 
 def extract(html: str, winner: str | None) -> str:
@@ -45,7 +82,7 @@ def extract(html: str, winner: str | None) -> str:
     blocks = [b for b in page_blocks(html) if not b.around]
 
     def inside(path: str | None) -> list[str]:
-        return [b.text for b in blocks if path is not None and (b.path == path or b.path.startswith(path + "/"))]
+        return [b.text for b in blocks if path is not None and _inside(b.path, path)]
 
     return "\n\n".join(inside(winner) or inside(best_container(blocks)))
 
