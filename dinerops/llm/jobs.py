@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinerops.llm import decontamination, fertility, jaccard_join, language_id, language_model, packing, toxicity
+from dinerops.llm import centroids, decontamination, fertility, id_files, jaccard_join, language_id, language_model, packing, toxicity
 from dinerops.llm.html_extraction import extract_text
-from dinerops.llm.pieces import ByteLevel, SentencePieces, read_vocabulary
+from dinerops.llm.pieces import ByteLevel, SentencePieces, WordEnds, read_vocabulary
 from dinerops.llm.shards import shuffle_into_shards
 from dinerops.llm.token_counts import count_tokens
+from dinerops.session import fresh_dir
 from dinerops.sources.staging import stage
 
 
@@ -105,3 +107,29 @@ def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates of every document, named by its smallest id."""
     return jaccard_join.group(_table(spark, data_dir, "documents"))
+
+
+def write_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents to compressed files, and list what the files hold."""
+    path = fresh_dir(spark, "token-ids")
+    encoder = WordEnds(read_vocabulary(_vocabulary("word_bpe_49k.json")))
+    id_files.write(_table(spark, data_dir, "documents"), encoder, path)
+    return id_files.read(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every complete embedding, with the squared distances summed over each and all."""
+    vectors = centroids.whole_numbers(_table(spark, data_dir, "embeddings"))
+    found, places = centroids.cluster(vectors, F.sha2(F.concat(F.lit("2:"), F.col("id").cast("string")), 256))
+    found = stage(found, "clusters")
+    digests = [(k, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for k, c in enumerate(places.tolist())]
+    # One row for each cluster that has vectors.
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).join(
+        spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster"
+    )
+    return found.join(F.broadcast(sums), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia",
+        found.agg(F.sum("distance")).scalar().alias("inertia"), "centroid_sha256",
+    )

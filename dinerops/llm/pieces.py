@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from dinerops.llm.textblocks import SPACE, utf8
+from dinerops.llm.textblocks import SPACE, utf8, words
 
 CACHED = 300_000  # pieces that a worker remembers before it starts anew
 LONG = 200  # longer pieces are not remembered
@@ -32,7 +32,8 @@ class Pieces(NamedTuple):
     bounds: np.ndarray  # the places at which each text begins and ends
 
 
-def _cut(data: np.ndarray, offsets: np.ndarray, begins: np.ndarray) -> Pieces:
+def cut_at(data: np.ndarray, offsets: np.ndarray, begins: np.ndarray) -> Pieces:
+    """Cut a block of texts where `begins` says, and between texts."""
     begins[offsets[:-1][offsets[:-1] < len(data)]] = True
     start = np.flatnonzero(begins)
     if not len(start):
@@ -55,7 +56,7 @@ def sentence_pieces(texts: pa.Array) -> Pieces:
     space, feed = data == 32, data == 10
     begins = feed.copy()
     begins[1:] |= feed[:-1] | (space[1:] & ~space[:-1])
-    return _cut(data, offsets, begins)
+    return cut_at(data, offsets, begins)
 
 
 def spaced_words(texts: pa.Array, whole: str) -> Pieces:
@@ -73,7 +74,17 @@ def spaced_words(texts: pa.Array, whole: str) -> Pieces:
     begins = space & ~(before & after)
     for row in np.flatnonzero(pc.match_substring_regex(texts, whole).to_numpy(zero_copy_only=False)):
         begins[offsets[row] : offsets[row + 1]] = False
-    return _cut(data, offsets, begins)
+    return cut_at(data, offsets, begins)
+
+
+def lone_words(texts: pa.Array) -> Pieces:
+    """Cut into words and leave out the white space, for vocabularies that drop it."""
+    found = words(texts)
+    inside = ~SPACE[found.data]
+    before = np.concatenate([[0], np.cumsum(inside)])
+    begins = np.zeros(before[-1], bool)
+    begins[before[found.start]] = True
+    return cut_at(found.data[inside], before[found.offsets], begins)
 
 
 class Encoder:
@@ -181,6 +192,26 @@ class ByteLevel(Encoder):
         return [model.encode(p, add_special_tokens=False).ids if special(p) else fast(p) for p in pieces]
 
 
+class WordEnds(Encoder):
+    """A vocabulary file of the tokenizers library that marks ends of words and drops white space."""
+
+    def load(self):
+        if self.model is None:
+            import os
+
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            from tokenizers import Tokenizer
+
+            self.model = Tokenizer.from_str(self.vocabulary.decode())
+        return self.model
+
+    def cut(self, texts: pa.Array) -> Pieces:
+        return lone_words(texts)
+
+    def encode(self, pieces: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.load().encode_batch_fast(pieces, add_special_tokens=False)]
+
+
 def read_vocabulary(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
