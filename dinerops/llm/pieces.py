@@ -192,8 +192,19 @@ class ByteLevel(Encoder):
         return [model.encode(p, add_special_tokens=False).ids if special(p) else fast(p) for p in pieces]
 
 
+# Pieces that lower-casing and one pattern split as this kind of vocabulary does: ASCII without
+# apostrophes and signs of added tokens, and Latin-1 letters.
+PLAIN = "^[!-&(-;=-~À-ÖØ-öø-ÿ]+$"
+PLAIN_PARTS = "([A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]|[!-/:-@\\[-`{-~]+)"
+
+
 class WordEnds(Encoder):
-    """A vocabulary file of the tokenizers library that marks ends of words and drops white space."""
+    """A vocabulary file of the tokenizers library that marks ends of words and drops white space.
+
+    Its first 256 ids are bytes, the next 256 the same bytes at the end of a word, and the rest
+    follow its merges.  Plain pieces are encoded by tiktoken from the same vocabulary, many in
+    one call: a zero byte stands for the end of a word.
+    """
 
     def load(self):
         if self.model is None:
@@ -203,13 +214,44 @@ class WordEnds(Encoder):
             from tokenizers import Tokenizer
 
             self.model = Tokenizer.from_str(self.vocabulary.decode())
+            import tiktoken
+
+            file = json.loads(self.vocabulary)
+            suffix = file["model"]["end_of_word_suffix"]
+            vocab = file["model"]["vocab"]
+            ends = {t: i for t, i in vocab.items() if t.endswith(suffix) and t != suffix}
+            ranks = _byte_ranks({t: i for t, i in vocab.items() if t not in ends})
+            ranks |= {t + b"\0": i for t, i in _byte_ranks({t[: -len(suffix)]: i for t, i in ends.items()}).items()}
+            ranks[b"\0"] = max(ranks.values()) + 1  # always joins the byte before it
+            self.fast = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+            self.ends = np.zeros(max(ranks.values()) + 1, bool)
+            self.ends[list(ends.values())] = True
         return self.model
 
     def cut(self, texts: pa.Array) -> Pieces:
         return lone_words(texts)
 
     def encode(self, pieces: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.load().encode_batch_fast(pieces, add_special_tokens=False)]
+        return [e.ids for e in self.load().encode_batch(pieces, add_special_tokens=False)]
+
+    def ids(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        self.load()
+        plain = pc.match_substring_regex(distinct, PLAIN)
+        marked = pc.replace_substring_regex(pc.utf8_lower(distinct.filter(plain)), PLAIN_PARTS, "\\1\0")
+        text = utf8(marked)[0].tobytes().decode()
+        found = np.array(self.fast.encode_ordinary(text), np.int32)
+        words = np.concatenate([[0], np.cumsum(pc.count_substring(marked, "\0").to_numpy(zero_copy_only=False))])
+        bounds = np.concatenate([[0], np.flatnonzero(self.ends[found]) + 1])[words]
+
+        odd, odd_start = super().ids(distinct.filter(pc.invert(plain)))
+        plain = plain.to_numpy(zero_copy_only=False)
+        length = np.empty(len(distinct), np.int64)
+        length[plain], length[~plain] = np.diff(bounds), np.diff(odd_start)
+        start = np.concatenate([[0], np.cumsum(length)])
+        ids = np.empty(start[-1], np.int32)
+        own = np.repeat(plain, length)
+        ids[own], ids[~own] = found, odd
+        return ids, start
 
 
 def read_vocabulary(path: str) -> bytes:
