@@ -36,6 +36,12 @@ def time_of_day_micros(ts: Column) -> Column:
     )
 
 
+def micros(ts: str | Column) -> Column:
+    """Microseconds from 1970 to a wall-clock timestamp, whatever time zone the session has."""
+    at = F.col(ts) if isinstance(ts, str) else ts
+    return F.unix_date(F.to_date(at)).cast("long") * 86_400_000_000 + time_of_day_micros(at)
+
+
 def whole_hour(col: str) -> Column:
     """Wall-clock time cut down to the hour, in whatever time zone the session has."""
     at = F.col(col)

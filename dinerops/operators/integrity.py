@@ -16,14 +16,9 @@ class IntegrityError(RuntimeError):
     """A table breaks a rule the job requires."""
 
 
-def add_column_if_missing(df: DataFrame, name: str, dtype: T.DataType, position: int | None = None) -> DataFrame:
-    """Add a nullable column once; an existing column keeps its place and values."""
-    if name in df.columns:
-        return df
-    cols = [F.col(c) for c in df.columns]
-    new = F.lit(None).cast(dtype).alias(name)
-    at = len(cols) if position is None else min(position, len(cols))
-    return df.select(*cols[:at], new, *cols[at:])
+def add_column_if_missing(df: DataFrame, name: str, dtype: T.DataType) -> DataFrame:
+    """Add a nullable column once, after all others; an existing column keeps its place and values."""
+    return df if name in df.columns else df.withColumn(name, F.lit(None).cast(dtype))
 
 
 def check_columns(

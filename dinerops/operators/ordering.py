@@ -8,7 +8,8 @@ key to one task:
 * first-per-key uses ``min`` aggregates, which combine map-side;
 * running sums, counts and maxima split each key into buckets of the order, sum
   each bucket, prefix-sum the small bucket table and then finish inside buckets.
-  A key holding a third of all rows is spread over as many tasks as it has buckets.
+  A key holding a third of all rows is spread over as many tasks as it has buckets;
+* dense numbers count rows in ranges of the order that hold about equally many rows.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dinerops.sources.staging import stage
+
 ORDER = "call_order"  # total order of calls; a long or a struct, compared as a value
 BUCKET = "call_bucket"  # long, non-decreasing along ORDER; bounds the rows one window task sees
 
@@ -104,15 +107,25 @@ def running(
 
 
 def assign_sequence(
-    df: DataFrame, out: str, parts: list[str] = (), base: Column | None = None, order_col: str = ORDER,
-    bucket_col: str = BUCKET,
+    df: DataFrame, out: str, parts: list[str] = (), base: Column | None = None, order_col: str = ORDER
 ) -> DataFrame:
     """Dense numbering 1, 2, ... along the order within ``parts``, plus ``base``.
 
-    Equal to ``row_number()`` over the same order, without the single-partition
-    exchange a global or low-cardinality window would need.
+    Equal to ``row_number()`` over the same order.  The rows are written in ranges of the
+    order, which tasks share evenly however far apart the order's values lie.  A row's number
+    is its place in its range plus the rows of its part in earlier ranges; only those few
+    counts are summed in one place.  Ranges may differ from run to run, numbers do not.
     """
-    numbered = running(df, list(parts), F.lit(1).cast("long"), out, "sum", True, order_col, bucket_col)
-    if base is not None:
-        numbered = numbered.withColumn(out, F.col(out) + base)
-    return numbered
+    ranged = df.repartitionByRange(*parts, order_col).sortWithinPartitions(*parts, order_col)
+    placed = stage(ranged.withColumn("_place", F.monotonically_increasing_id()), "numbering")
+    names = [f"_part{i}" for i in range(len(parts))]
+    # The upper bits of a place name the range, the lower ones count its rows.
+    counts = placed.groupBy(*[F.col(p).alias(n) for p, n in zip(parts, names)], F.shiftright("_place", 33).alias("_range")).agg(
+        F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_rows")
+    )
+    earlier = Window.partitionBy(*names).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    match = [F.shiftright("_place", 33) == F.col("_range"), *[F.col(p).eqNullSafe(F.col(n)) for p, n in zip(parts, names)]]
+    number = F.col("_place") - F.col("_first") + F.col("_before") + 1
+    numbered = placed.join(F.broadcast(counts), match).withColumn(out, number if base is None else number + base)
+    return numbered.select(*df.columns, out)

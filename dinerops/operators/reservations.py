@@ -35,7 +35,7 @@ def year_counters(reservation: DataFrame, prefixes: DataFrame | None = None) ->
     )
     if prefixes is not None:
         nums = nums.join(F.broadcast(prefixes.select("prefix")), "prefix", "left_semi")
-    valid = F.col("part").rlike("^[0-9]+$")
+    valid = F.col("part").rlike(r"^[0-9]+\z")
     return nums.groupBy("prefix").agg(
         F.max(F.when(valid, F.col("part").cast("long"))).alias("max_counter"),
         F.sum(F.when(valid, 0).otherwise(1)).cast("long").alias("bad"),

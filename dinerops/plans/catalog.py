@@ -60,7 +60,12 @@ def manager_link_rights_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_ingredient_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-runnable link load: every (dish, ingredient) id pair named by a link call
     whose names both resolve and which menu_ingredient does not hold yet."""
-    pairs = state.calls(spark, data_dir, "menu_ingredient_insert").select("menu_name", "ingredient_name")
+    return new_links(spark, data_dir, data_dir)
+
+
+def new_links(spark: SparkSession, data_dir: str, feed_dir: str) -> DataFrame:
+    """The links that the calls of ``feed_dir`` add to the state in ``data_dir``."""
+    pairs = state.calls(spark, feed_dir, "menu_ingredient_insert").select("menu_name", "ingredient_name")
     menu = state.table(spark, data_dir, "menu").select(F.col("name").alias("menu_name"), F.col("id").alias("menu_id"))
     ing = state.table(spark, data_dir, "ingredient").select(
         F.col("name").alias("ingredient_name"), F.col("id").alias("ingredient_id")
@@ -86,5 +91,3 @@ def ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ing.join(use, "id", "left").select(
         "id", "name", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("dishes", F.lit(0)).alias("dishes")
     )
-
-

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerops.functions import keys
 from dinerops.operators import integrity as ops
 from dinerops.plans import state
-from dinerops.session import fresh_dir
-from dinerops.sources import schemas
+from dinerops.session import shared_dir
+from dinerops.sources import schemas, snapshot
 from dinerops.sources.staging import stage
 from dinerops.sources.tables import read_table
 
@@ -18,11 +20,9 @@ CODE_MAX, ORDER_NUMBER_MAX, INGREDIENT_NAME_MAX = 20, 20, 100
 
 
 def _migrated(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The table with its key column added (if missing) in its declared place and filled."""
+    """The table with its key column added (if missing) and filled."""
     key = schemas.MIGRATED_KEYS[table]
-    df = read_table(spark, data_dir, table)
-    position = schemas.STATE[table].names.index(key)
-    df = ops.add_column_if_missing(df, key, schemas.T.StringType(), position)
+    df = ops.add_column_if_missing(read_table(spark, data_dir, table), key, schemas.T.StringType())
     fill = keys.filled_client_code() if table == "client" else keys.filled_order_number()
     return df.withColumn(key, fill)
 
@@ -40,25 +40,43 @@ def key_faults(df: DataFrame, table: str, key: str, limit: int) -> DataFrame:
     )
 
 
+def published(spark: SparkSession, folder: str, table: str) -> DataFrame | None:
+    """The version of a table that was published last, or None."""
+    name = snapshot.latest(spark, f"{folder}/_published/{table}")
+    return spark.read.parquet(f"{folder}/{table}/{name}.parquet") if name else None
+
+
 def key_migration_gate(spark: SparkSession, data_dir: str, publish_to: str | None = None) -> DataFrame:
     """Publish each migrated table only if its keys hold; returns every faulty row.
 
-    A table without faults is written to ``publish_to`` (a new folder under the shared
-    folder by default) with all its columns.  A faulty one is not.  The fault report is
-    written beside them."""
-    folder = publish_to or fresh_dir(spark, "migrated")
+    A table without faults becomes a new version under ``publish_to`` (``migrated`` in the shared
+    folder by default) with all its columns; :func:`published` finds the latest.  A faulty one is
+    not written, so what was published before stays.  The fault report is a version of its own,
+    ``key_faults``."""
+    folder = publish_to or f"{shared_dir(spark)}/dinerops/migrated"
+
+    def publish(table: str, df: DataFrame) -> None:
+        version = uuid.uuid4().hex[:12]
+        df.write.parquet(f"{folder}/{table}/{version}.parquet")
+        snapshot.add_version(spark, f"{folder}/_published/{table}", version)
+
     reports = []
     for table, key, limit in (("client", "client_code", CODE_MAX), ("guest_orders", "order_number", ORDER_NUMBER_MAX)):
         migrated = _migrated(spark, data_dir, table)
         faults = stage(key_faults(migrated, table, key, limit), "key-faults")
         if faults.isEmpty():
-            migrated.write.parquet(f"{folder}/{table}.parquet")
+            publish(table, migrated)
         reports.append(faults)
     report = reports[0].unionByName(reports[1])
-    report.write.parquet(f"{folder}/key_faults.parquet")
+    publish("key_faults", report)
     return report
 
 
+def require_clean_keys(spark: SparkSession, data_dir: str) -> None:
+    """Fail the calling job if a key column breaks a rule after the migration."""
+    ops.require_clean(key_column_violations(spark, data_dir), "key columns")
+
+
 def migrate_client_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client's code after the migration (kept when present, filled when null)."""
     return _migrated(spark, data_dir, "client").select("id", "client_code")

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinerops.functions.values import WIDE_MONEY, line_amount, to_money
+from dinerops.functions.values import line_amount, to_money
 from dinerops.operators import orders as ops
+from dinerops.operators.pairs import frequent_pairs
 from dinerops.plans import state
 
 
@@ -88,3 +89,9 @@ def stale_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.filter(
         F.col("stored_total").isNull() | (F.col("stored_total") != F.col("line_sum"))
     ).select("order_id", "stored_total", to_money(F.col("line_sum")).alias("line_total"))
+
+
+def dishes_ordered_together(spark: SparkSession, data_dir: str, least_share: str = "0.001") -> DataFrame:
+    """Pairs of dishes that at least ``least_share`` of all orders hold together, for menu planning."""
+    pairs = frequent_pairs(state.table(spark, data_dir, "order_items"), "order_id", "menu_id", least_share)
+    return pairs.withColumnRenamed("groups", "orders")

@@ -18,38 +18,51 @@ inputs writes exactly what one uninterrupted run writes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from dinerops.operators import catalog, lookups, orders, reservations
+from dinerops.operators import catalog, changes, lookups, orders, reservations
 from dinerops.operators import outcomes as oc
 from dinerops.operators.ordering import BY_REQUEST, ORDER, Ordering, assign_sequence
 from dinerops.plans import state
 from dinerops.session import fresh_dir, shared_dir
 from dinerops.sources import snapshot
-from dinerops.sources.schemas import FEEDS, STATE, STATE_TABLES
+from dinerops.sources.schemas import FEEDS, MIGRATED_KEYS, STATE, STATE_TABLES
 from dinerops.sources.tables import read_full, unique_calls
 
-PROCEDURES = [
-    "restaurant_table_insert", "reservation_insert_auto", "ingredient_delete", "menu_ingredient_insert",
-    "order_add_item_recalc", "reservation_cancel", "reservation_item_insert", "open_order", "reset_order",
-]
+# The tables that accepted calls of each procedure change.
+CHANGES = {
+    "restaurant_table_insert": ["restaurant_table"],
+    "reservation_insert_auto": ["reservation", "reservation_tables"],
+    "ingredient_delete": ["ingredient"],
+    "menu_ingredient_insert": ["menu_ingredient"],
+    "order_add_item_recalc": ["order_items", "guest_orders"],
+    "reservation_cancel": ["reservation"],
+    "reservation_item_insert": ["reservation_items"],
+    "open_order": ["guest_orders"],
+    "reset_order": ["order_items", "guest_orders"],
+}
+PROCEDURES = list(CHANGES)
 INPUTS = ["service_calls", "client", "waiter", "restaurant_table", "menu", "ingredient", "menu_ingredient",
           "guest_orders", "order_items", "reservation", "reservation_tables", "reservation_items"]
 # To be raised with every change of what the replay writes, so that no earlier run is taken up.
-RULES_VERSION = 2
-OUTCOME_COLUMNS = ["request_id", "procedure", "outcome", "reservation_number", "order_total"]
+RULES_VERSION = 3
+RUNS_AT_A_TIME = 3
+OUTCOMES = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("procedure", T.StringType()), T.StructField("outcome", T.StringType()),
+    T.StructField("reservation_number", T.StringType()), T.StructField("order_total", T.DecimalType(10, 2)),
+])
 
 
 class ReplayStopped(RuntimeError):
     """Raised when a run is told to stop part way (used to exercise restarts)."""
 
 
-def _max_id(df: DataFrame, col: str = "id"):
-    return lookups.next_ids(df, col).scalar()
-
-
-def _outcome(df: DataFrame, procedure: str, number=None, total=None) -> DataFrame:
+def _outcome(df: DataFrame, procedure: str | Column, number=None, total=None) -> DataFrame:
     return df.select(
         "request_id",
         F.lit(procedure).alias("procedure"),
@@ -59,114 +72,104 @@ def _outcome(df: DataFrame, procedure: str, number=None, total=None) -> DataFram
     )
 
 
-def replay_frames(spark: SparkSession, data_dir: str, calls: DataFrame, order: Ordering = BY_REQUEST,
-                  materialize: bool = True, stage: str | None = None) -> dict[str, DataFrame]:
+def replay_frames(spark: SparkSession, data_dir: str, calls: DataFrame, stage: str, order: Ordering = BY_REQUEST,
+                  procedures: list[str] = PROCEDURES) -> dict[str, DataFrame]:
     """Lazy frames of the replay: ``outcomes`` and the eleven state tables after it.
 
-    ``calls`` is the de-duplicated call feed.  With ``materialize`` the frames that
-    several outputs share are cut from their lineage: written as Parquet under
-    ``stage`` (the run folder, so a restarted run reuses the stages it already
-    committed), or checkpointed to the shared folder when no ``stage`` is given.
+    ``calls`` is the de-duplicated call feed, with calls of ``procedures`` only.  The frames that
+    several outputs share are cut from their lineage: written as Parquet under ``stage`` (the
+    run folder, so a restarted run reuses the stages it already committed).
     """
     def keep(name: str, df: DataFrame) -> DataFrame:
-        if not materialize:
-            return df
-        if stage is None:
-            return df.checkpoint(eager=True)
         path = f"{stage}/_stage/{name}.parquet"
         if not snapshot.table_done(spark, stage, f"_stage_{name}"):
             df.write.mode("overwrite").parquet(path)
             snapshot.write_text(spark, f"{stage}/_done/_stage_{name}", "")
         return spark.read.schema(df.schema).parquet(path)
 
-    def of(procedure: str) -> DataFrame:
-        return order.attach(calls.filter(F.col("procedure") == procedure))
-
-    client = state.client(spark, data_dir)
-    waiter = state.table(spark, data_dir, "waiter")
-    tables = state.table(spark, data_dir, "restaurant_table")
-    menu = state.table(spark, data_dir, "menu")
-    ingredient = state.table(spark, data_dir, "ingredient")
-    menu_ingredient = state.table(spark, data_dir, "menu_ingredient")
-    guest_orders = state.guest_orders(spark, data_dir)
-    order_items = state.table(spark, data_dir, "order_items")
-    reservation = state.table(spark, data_dir, "reservation")
-    res_tables = read_full(spark, data_dir, "reservation_tables")
-    res_items = read_full(spark, data_dir, "reservation_items")
+    def of(procedure: str) -> DataFrame | None:
+        return order.attach(calls.filter(F.col("procedure") == procedure)) if procedure in procedures else None
+
+    def numbered(name: str, df: DataFrame, out: str, table: DataFrame) -> DataFrame:
+        """New rows with ids above those of the table they join."""
+        return keep(name, assign_sequence(df, out, base=F.lit(lookups.next_ids(table).first()[0])))
+
+    def append(name: str, rows: DataFrame) -> None:
+        after[name] = after[name].unionByName(rows, allowMissingColumns=True)
+
+    given = {name: state.keyed(spark, data_dir, name) for name in STATE_TABLES}
+    after, outcomes = dict(given), []
+    menu, reservation, guest_orders = given["menu"], given["reservation"], given["guest_orders"]
 
     # Dining tables first: bookings see tables added by earlier calls.
-    t = keep("tables", catalog.add_tables(of("restaurant_table_insert"), tables))
-    t_ok = keep("tables_ok", assign_sequence(t.filter(F.col("outcome") == oc.OK), "table_id", base=_max_id(tables)))
-    tables_after = tables.unionByName(
-        t_ok.select(F.col("table_id").alias("id"), "table_number", "seats_count"), allowMissingColumns=True
-    )
+    new_tables = None
+    if (adds := of("restaurant_table_insert")) is not None:
+        judged = keep("tables", catalog.add_tables(adds, given["restaurant_table"]))
+        outcomes.append(_outcome(judged, "restaurant_table_insert"))
+        new_tables = numbered("tables_ok", judged.filter(F.col("outcome") == oc.OK), "table_id", given["restaurant_table"])
+        append("restaurant_table", new_tables.select(F.col("table_id").alias("id"), "table_number", "seats_count"))
 
     # Bookings, numbered per year; cancellations and pre-orders see earlier bookings.
-    b = keep("bookings", reservations.book(of("reservation_insert_auto"), client, catalog.table_timeline(tables, t_ok), reservation))
-    b_ok = keep("bookings_ok", assign_sequence(reservations.booked_rows(b), "reservation_id", base=_max_id(reservation)))
-    new_res = b_ok.select(F.col("reservation_id").alias("id"), *[c for c in STATE["reservation"].names if c != "id"])
-    timeline_r = reservations.reservation_timeline(reservation, b_ok)
-    c = keep("cancellations", reservations.cancel(of("reservation_cancel"), timeline_r))
-    p = keep("preorders", reservations.preorder(of("reservation_item_insert"), timeline_r, menu))
+    booked = None
+    if (bookings := of("reservation_insert_auto")) is not None:
+        tables = catalog.table_timeline(given["restaurant_table"], new_tables)
+        judged = keep("bookings", reservations.book(bookings, given["client"], tables, reservation))
+        outcomes.append(_outcome(judged, "reservation_insert_auto", number=F.col("reservation_number")))
+        booked = numbered("bookings_ok", reservations.booked_rows(judged), "reservation_id", reservation)
+        append("reservation", booked.select(F.col("reservation_id").alias("id"), *STATE["reservation"].names[1:]))
+        append("reservation_tables", booked.select("reservation_id", "table_id"))
+    timeline = reservations.reservation_timeline(reservation, booked)
+    if (cancels := of("reservation_cancel")) is not None:
+        judged = keep("cancellations", reservations.cancel(cancels, timeline))
+        outcomes.append(_outcome(judged, "reservation_cancel"))
+        after["reservation"] = reservations.apply_cancellations(after["reservation"], judged)
+    if (preorders := of("reservation_item_insert")) is not None:
+        judged = keep("preorders", reservations.preorder(preorders, timeline, menu))
+        outcomes.append(_outcome(judged, "reservation_item_insert"))
+        append("reservation_items", judged.filter(F.col("outcome") == oc.OK).select(*STATE["reservation_items"].names))
 
     # Ingredient deletions and links share each ingredient's history.
-    ing = catalog.ingredient_calls(of("ingredient_delete"), of("menu_ingredient_insert"), menu, ingredient,
-                                   menu_ingredient)
-    ing = {name: keep(f"ingredient_{name}", df) for name, df in ing.items()}
+    deletes, links = of("ingredient_delete"), of("menu_ingredient_insert")
+    if deletes is not None or links is not None:
+        found = catalog.ingredient_calls(deletes, links, menu, given["ingredient"], given["menu_ingredient"])
+        if deletes is not None:
+            judged = keep("ingredient_deletes", found["deletes"])
+            outcomes.append(_outcome(judged, "ingredient_delete"))
+            gone = judged.filter(F.col("outcome") == oc.OK).select(F.col("ingredient_id").alias("id"))
+            after["ingredient"] = after["ingredient"].join(gone, "id", "left_anti")
+        if links is not None:
+            judged = keep("ingredient_links", found["links"])
+            outcomes.append(_outcome(judged, "menu_ingredient_insert"))
+            append("menu_ingredient", judged.filter(F.col("outcome") == oc.OK).select("menu_id", "ingredient_id"))
 
     # Orders: opened orders take lines; resets restart an order's lines.
-    o = keep("opens", orders.open_orders(of("open_order"), client, waiter, guest_orders))
-    o_ok = keep("opens_ok", assign_sequence(orders.opened_rows(o), "order_id", base=_max_id(guest_orders)))
-    lines = orders.apply_order_calls(of("order_add_item_recalc"), of("reset_order"),
-                                     orders.order_timeline(guest_orders, o_ok), menu, order_items, keep=keep)
-    opened = o_ok.select(F.col("order_id").alias("id"), *[c for c in STATE["guest_orders"].names if c != "id"])
-
-    out = (
-        _outcome(t, "restaurant_table_insert")
-        .unionByName(_outcome(b, "reservation_insert_auto", number=F.col("reservation_number")))
-        .unionByName(_outcome(ing["deletes"], "ingredient_delete"))
-        .unionByName(_outcome(ing["links"], "menu_ingredient_insert"))
-        .unionByName(_outcome(lines["lines"], "order_add_item_recalc", total=F.col("order_total")))
-        .unionByName(_outcome(c, "reservation_cancel"))
-        .unionByName(_outcome(p, "reservation_item_insert"))
-        .unionByName(_outcome(o, "open_order"))
-        .unionByName(_outcome(lines["resets"], "reset_order"))
-    )
-    unknown = calls.filter(~F.col("procedure").isin(PROCEDURES) | F.col("procedure").isNull()).select(
-        "request_id", "procedure", F.lit(None).cast("string").alias("outcome"),
-        F.lit(None).cast("string").alias("reservation_number"), F.lit(None).cast("decimal(10,2)").alias("order_total"),
-    )
-    return {
-        "outcomes": out.unionByName(unknown),
-        "client": client,
-        "waiter": waiter,
-        "restaurant_table": tables_after,
-        "menu": menu,
-        "ingredient": ingredient.join(
-            ing["deletes"].filter(F.col("outcome") == oc.OK).select(F.col("ingredient_id").alias("id")), "id",
-            "left_anti",
-        ),
-        "menu_ingredient": menu_ingredient.unionByName(
-            ing["links"].filter(F.col("outcome") == oc.OK).select("menu_id", "ingredient_id"), allowMissingColumns=True
-        ),
-        "guest_orders": orders.apply_totals(guest_orders.unionByName(opened, allowMissingColumns=True), lines["totals"]),
-        "order_items": lines["order_items"],
-        "reservation": reservations.apply_cancellations(reservation.unionByName(new_res, allowMissingColumns=True), c),
-        "reservation_tables": res_tables.unionByName(b_ok.select("reservation_id", "table_id"), allowMissingColumns=True),
-        "reservation_items": res_items.unionByName(
-            p.filter(F.col("outcome") == oc.OK).select("reservation_id", "menu_id", "quantity", "serve_time"),
-            allowMissingColumns=True,
-        ),
-    }
-
-
-def _staged_calls(spark: SparkSession, data_dir: str, folder: str, procedures: list[str] | None) -> DataFrame:
+    opened = None
+    if (opens := of("open_order")) is not None:
+        judged = keep("opens", orders.open_orders(opens, given["client"], given["waiter"], guest_orders))
+        outcomes.append(_outcome(judged, "open_order"))
+        opened = numbered("opens_ok", orders.opened_rows(judged), "order_id", guest_orders)
+        append("guest_orders", opened.select(F.col("order_id").alias("id"), *STATE["guest_orders"].names[1:]))
+    lines, resets = of("order_add_item_recalc"), of("reset_order")
+    if lines is not None or resets is not None:
+        no_lines = order.attach(spark.createDataFrame([], FEEDS["service_calls"]))
+        found = orders.apply_order_calls(no_lines if lines is None else lines, resets,
+                                         orders.order_timeline(guest_orders, opened), menu, given["order_items"], keep=keep)
+        if lines is not None:
+            outcomes.append(_outcome(found["lines"], "order_add_item_recalc", total=F.col("order_total")))
+        if resets is not None:
+            outcomes.append(_outcome(found["resets"], "reset_order"))
+        after["guest_orders"] = orders.apply_totals(after["guest_orders"], found["totals"])
+        after["order_items"] = found["order_items"]
+
+    unknown = calls.filter(~F.col("procedure").isin(PROCEDURES) | F.col("procedure").isNull())
+    outcomes.append(_outcome(unknown.withColumn("outcome", F.lit(None).cast("string")), F.col("procedure")))
+    return {"outcomes": reduce(DataFrame.unionByName, outcomes), **after}
+
+
+def _staged_calls(spark: SparkSession, folder: str, calls: DataFrame) -> DataFrame:
     """The de-duplicated calls to apply, written once per run and partitioned by procedure
     so each procedure's read prunes to its own files."""
     if not snapshot.table_done(spark, folder, "_calls"):
-        calls = unique_calls(spark, data_dir)
-        if procedures is not None:
-            calls = calls.filter(F.col("procedure").isin(procedures))
         calls.write.mode("overwrite").partitionBy("procedure").parquet(f"{folder}/_calls")
         snapshot.write_text(spark, f"{folder}/_done/_calls", "")
     return spark.read.schema(FEEDS["service_calls"]).parquet(f"{folder}/_calls").select(
@@ -175,12 +178,15 @@ def _staged_calls(spark: SparkSession, data_dir: str, folder: str, procedures: l
 
 
 def run_replay(spark: SparkSession, data_dir: str, folder: str, stop_after: int | None = None,
-               procedures: list[str] | None = None) -> str:
+               procedures: list[str] | None = None, calls: DataFrame | None = None,
+               order: Ordering = BY_REQUEST) -> str:
     """Replay into ``folder`` (a new folder, or the folder of an interrupted run on
     the same inputs) and mark it complete.  Tables already marked done are kept.
 
     ``procedures`` names the kinds of call to apply, all by default; the others leave no
-    trace in the written tables.  A restarted run keeps the calls it began with.
+    trace in the written tables, and tables that no chosen call can change are carried over
+    from ``data_dir``.  A restarted run keeps the calls it began with.  ``calls`` are
+    the call feed of ``data_dir`` by default; they take effect along ``order``.
     ``stop_after`` stops the run after that many table writes, as a crash would.
     """
     if folder.rstrip("/") == data_dir.rstrip("/"):
@@ -189,17 +195,26 @@ def run_replay(spark: SparkSession, data_dir: str, folder: str, stop_after: int
         raise ValueError(f"unknown procedures: {sorted(unknown)}")
     if snapshot.is_complete(spark, folder):
         return folder
-    frames = replay_frames(spark, data_dir, _staged_calls(spark, data_dir, folder, procedures), stage=folder)
+    calls = unique_calls(spark, data_dir) if calls is None else calls
+    carried = []
+    if procedures is not None:
+        calls = calls.filter(F.col("procedure").isin(procedures))
+        changed = {name for procedure in procedures for name in CHANGES[procedure]} | set(MIGRATED_KEYS)
+        carried = [name for name in STATE_TABLES if name not in changed
+                   and snapshot.exists(spark, snapshot.locate(spark, data_dir, name))]
+    frames = replay_frames(spark, data_dir, _staged_calls(spark, folder, calls), folder, order, procedures or PROCEDURES)
     written = 0
     for name in ["outcomes"] + STATE_TABLES:
         if snapshot.table_done(spark, folder, name):
             continue
-        snapshot.write_table(spark, folder, name, frames[name])
+        if name in carried:
+            snapshot.carry_over(spark, folder, name, data_dir)
+        else:
+            snapshot.write_table(spark, folder, name, frames[name])
         written += 1
         if stop_after is not None and written >= stop_after:
             raise ReplayStopped(f"stopped after writing {name}")
-    counts = {name: spark.read.parquet(f"{folder}/{name}.parquet").count() for name in STATE_TABLES}
-    snapshot.complete(spark, folder, counts)
+    snapshot.complete(spark, folder, STATE_TABLES)
     return folder
 
 
@@ -209,7 +224,7 @@ def resume_folder(spark: SparkSession, data_dir: str) -> str:
 
 
 def _outcomes_of(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/outcomes.parquet").select(*OUTCOME_COLUMNS)
+    return spark.read.parquet(f"{folder}/outcomes.parquet").select(*OUTCOMES.names)
 
 
 def replay_service_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,9 +247,37 @@ def write_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def replayed_state_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the eleven tables that the replay writes, read back from the written state."""
+    folder = run_replay(spark, data_dir, fresh_dir(spark, "state"))
+    return state.all_rows({name: read_full(spark, folder, name) for name in STATE_TABLES})
+
+
+def apply_procedure(spark: SparkSession, data_dir: str, procedure: str, folder: str | None = None) -> DataFrame:
+    """Apply one procedure's calls, write the new state to ``folder`` (a new one by default) and
+    list every row that changed (see :func:`dinerops.operators.changes.changed_rows`).
+
+    Filling missing keys is no change."""
+    folder = run_replay(spark, data_dir, folder or fresh_dir(spark, procedure), procedures=[procedure])
+    rows = {
+        name: changes.changed_rows(state.keyed(spark, data_dir, name), read_full(spark, folder, name))
+        for name in CHANGES[procedure]
+    }
+    return state.all_rows(rows, "change").select(F.lit(procedure).alias("procedure"), "*")
+
+
+def apply_single_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each procedure changes if only its calls are applied to the given state.
+
+    The runs share nothing, so several go on at a time."""
+    with ThreadPoolExecutor(RUNS_AT_A_TIME) as pool:
+        runs = pool.map(lambda procedure: apply_procedure(spark, data_dir, procedure), PROCEDURES)
+        return reduce(DataFrame.unionAll, runs)
+
+
 def call_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls per (procedure, outcome) after replaying the whole feed."""
-    frames = replay_frames(spark, data_dir, unique_calls(spark, data_dir), stage=fresh_dir(spark, "summary"))
+    frames = replay_frames(spark, data_dir, unique_calls(spark, data_dir), fresh_dir(spark, "summary"))
     return frames["outcomes"].groupBy("procedure", "outcome").agg(F.count(F.lit(1)).alias("calls"))
 
 

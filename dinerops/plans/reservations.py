@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dinerops.functions.values import micros
 from dinerops.operators import catalog, reservations as ops
 from dinerops.operators import outcomes as oc
-from dinerops.plans import state
+from dinerops.operators.overlaps import count_near
+from dinerops.plans import replay, state
+from dinerops.session import fresh_dir
+
+SITTING_HOURS = 2
 
 
 def _booked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +81,22 @@ def cancellable_reservations(spark: SparkSession, data_dir: str, moment: str = "
         & F.col("reservation_number").isNotNull()
         & ~(t > F.col("planned_visit_at") - ops.one_day())
     ).select("id", "reservation_number", "planned_visit_at", "status")
+
+
+def clashing_bookings(reservation: DataFrame, tables: DataFrame, hours: float = SITTING_HOURS) -> DataFrame:
+    """Active bookings that hold a dining table less than ``hours`` before or after another one,
+    with how many others they clash with."""
+    active = reservation.filter("status = 'active' and planned_visit_at is not null")
+    held = tables.join(active, tables["reservation_id"] == active["id"]).select(
+        "reservation_id", "reservation_number", "table_id", "planned_visit_at"
+    )
+    near = count_near(held, ["table_id"], micros("planned_visit_at"), int(hours * 3_600_000_000), "clashes")
+    return near.filter("clashes > 0")
+
+
+def double_booked_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the call feed and list active bookings that hold one dining table at overlapping times.
+
+    The booking procedure never checks this; nothing is changed or refused."""
+    folder = replay.run_replay(spark, data_dir, fresh_dir(spark, "bookings"))
+    return clashing_bookings(state.table(spark, folder, "reservation"), state.table(spark, folder, "reservation_tables"))

@@ -5,14 +5,19 @@ is written, a ``_COMPLETE`` manifest with the row counts.  A folder without the
 manifest is incomplete and never read as state.  Each table also gets a
 ``_done/<table>`` marker when its write has committed, so an interrupted writer
 can resume and rewrite only the tables that are missing.
+
+A table that a run leaves as it is need not be copied: ``_carried/<table>`` names the place
+where it lies.  That place must stay as long as the snapshot is used.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MANIFEST = "_COMPLETE"
 
@@ -88,8 +93,22 @@ def write_table(spark: SparkSession, folder: str, name: str, df: DataFrame) -> N
     write_text(spark, f"{folder}/_done/{name}", "")
 
 
-def complete(spark: SparkSession, folder: str, counts: dict[str, int]) -> None:
-    """Mark the snapshot complete; only now may readers use it."""
+def locate(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a table of a folder lies, also if a snapshot carries it over from another one."""
+    carried = f"{folder.rstrip('/')}/_carried/{name}"
+    return read_text(spark, carried).strip() if exists(spark, carried) else f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def carry_over(spark: SparkSession, folder: str, name: str, source: str) -> None:
+    """Make a table of the folder ``source`` part of a snapshot without copying it."""
+    write_text(spark, f"{folder}/_carried/{name}", locate(spark, source, name))
+    write_text(spark, f"{folder}/_done/{name}", "")
+
+
+def complete(spark: SparkSession, folder: str, names: list[str]) -> None:
+    """Mark the snapshot complete with the row counts of its tables; only now may readers use it."""
+    rows = [spark.read.parquet(locate(spark, folder, name)).select(F.lit(name).alias("name")) for name in names]
+    counts = dict.fromkeys(names, 0) | dict(reduce(DataFrame.unionAll, rows).groupBy("name").count().collect())
     write_text(spark, f"{folder}/{MANIFEST}", json.dumps(counts, sort_keys=True))
 
 
@@ -97,6 +116,25 @@ def manifest(spark: SparkSession, folder: str) -> dict[str, int]:
     return json.loads(read_text(spark, f"{folder}/{MANIFEST}"))
 
 
+def add_version(spark: SparkSession, folder: str, name: str) -> None:
+    """Make ``name`` the latest version in a folder of markers.  Of two writers at once, both count."""
+    fs, p = _fs(spark, folder)
+    number = len(fs.listStatus(p)) if fs.exists(p) else 0
+    while exists(spark, f"{folder}/{number:09d}"):
+        number += 1
+    write_text(spark, f"{folder}/{number:09d}", name)
+    if read_text(spark, f"{folder}/{number:09d}").strip() != name:
+        add_version(spark, folder, name)
+
+
+def latest(spark: SparkSession, folder: str) -> str | None:
+    """The version added last, or None."""
+    fs, p = _fs(spark, folder)
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    numbers = [name for name in names if name.isdigit()]
+    return read_text(spark, f"{folder}/{max(numbers)}").strip() if numbers else None
+
+
 def input_fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> str:
     """A short digest of the input tables' files (paths, sizes, modification times),
     so a restart on the same inputs finds the same run folder."""
@@ -104,7 +142,7 @@ def input_fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> s
 
     digest = hashlib.sha256()
     for name in names:
-        path = f"{data_dir.rstrip('/')}/{name}.parquet"
+        path = locate(spark, data_dir, name)
         if not exists(spark, path):
             digest.update(f"{name}:absent".encode())
             continue

@@ -11,26 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dinerops.sources import schemas
+from dinerops.sources.snapshot import locate, modified
 
 
 class SchemaMismatch(TypeError):
     """A stored column has another type than the declared one."""
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
 _SCHEMAS: dict[tuple[str, int], object] = {}
 
 
-def stored_schema(spark: SparkSession, data_dir: str, name: str):
+def stored_schema(spark: SparkSession, path: str):
     """The schema stored in the table's files, or None when the table is absent.
 
     Footers are read once per path and modification time, not on every use."""
-    from dinerops.sources.snapshot import modified
-
-    path = table_path(data_dir, name)
     stamp = modified(spark, path)
     if stamp is None:
         return None
@@ -48,10 +42,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, create_missing: bo
     With ``create_missing`` an absent table comes back empty with the full schema.
     """
     declared = schemas.ALL[name]
-    stored = stored_schema(spark, data_dir, name)
+    path = locate(spark, data_dir, name)
+    stored = stored_schema(spark, path)
     if stored is None:
         if not create_missing:
-            raise FileNotFoundError(table_path(data_dir, name))
+            raise FileNotFoundError(path)
         return spark.createDataFrame([], declared)
     declared_types = {f.name: f.dataType for f in declared.fields}
     for field in stored.fields:
@@ -60,7 +55,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, create_missing: bo
             raise SchemaMismatch(
                 f"{name}.{field.name} is stored as {field.dataType.simpleString()}, declared {want.simpleString()}"
             )
-    return spark.read.schema(stored).parquet(table_path(data_dir, name))
+    return spark.read.schema(stored).parquet(path)
 
 
 def read_full(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +18,9 @@ from dinerops.sources import schemas, snapshot
 FILES_PER_BATCH = 64
 _STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Waiting rows that are processed at once, and the ranges of arrival that each such part is written in.
+ROWS_PER_BATCH = 50_000_000
+RANGES = 16
 # Batches between compactions of state carried from batch to batch.
 COMPACT_EVERY = 16
 
@@ -131,37 +137,96 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
 
 
+@contextmanager
+def _persisted(*frames: DataFrame):
+    """Cache frames for as long as the block runs, whether it finishes or fails."""
+    for frame in frames:
+        frame.persist()
+    try:
+        yield
+    finally:
+        for frame in frames:
+            frame.unpersist()
+
+
 def run_until_caught_up(
     stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
     lookups: tuple[DataFrame, ...] = (),
 ) -> None:
     """Process everything available now, in micro-batches, then stop.
 
-    ``lookups`` are static frames that every batch reads; they are cached for the
-    run and released when it ends, whether it finished or failed.
+    Files reach batches in the order of their own times, so this suits work whose result
+    does not depend on the order of rows.  ``lookups`` are static frames that every batch
+    reads; they are cached for the run.
     """
     def persisted(batch: DataFrame, batch_id: int) -> None:
-        # A batch feeds several outputs: read it once.
-        batch.persist()
-        try:
+        with _persisted(batch):  # a batch feeds several outputs: read it once
             process(batch, batch_id)
-        finally:
-            batch.unpersist()
 
     conf = stream.sparkSession.conf
     store = conf.get(_STORE)
-    for frame in lookups:
-        frame.persist()
-    try:
-        conf.set(_STORE, _ROCKSDB)
-        query = (
-            stream.writeStream.foreachBatch(persisted)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-    finally:
-        conf.set(_STORE, store)
-        for frame in lookups:
-            frame.unpersist()
+    with _persisted(*lookups):
+        try:
+            conf.set(_STORE, _ROCKSDB)
+            query = (
+                stream.writeStream.foreachBatch(persisted)
+                .option("checkpointLocation", checkpoint)
+                .trigger(availableNow=True)
+                .start()
+            )
+            query.awaitTermination()
+        finally:
+            conf.set(_STORE, store)
+
+
+def run_in_arrival_order(
+    stream: DataFrame, order: list[str], process: Callable[[DataFrame, int], None], out: BatchOutputs,
+    lookups: tuple[DataFrame, ...] = (), rows_per_batch: int = ROWS_PER_BATCH,
+) -> None:
+    """Take in everything available now, then process all that waits, earliest arrival first.
+
+    The rows that wait are cut into batches along ``order``, so neither the files they came in
+    nor the size of a batch changes which row acts first.  ``process`` commits each batch to
+    ``out``.  A stopped run goes on with the batch it was at.  Rows that come in after a run act
+    in the next one, however early their arrival says they are.
+    """
+    spark, inbox = out.spark, BatchOutputs(out.spark, f"{out.root}/_inbox")
+    run_until_caught_up(stream, lambda rows, k: inbox.commit_batch(k, {"rows": rows}), f"{out.root}/_checkpoint")
+    committed, taken, first = out.committed(), 0, 0
+    with _persisted(*lookups):
+        for k in count():
+            marker = f"{out.root}/_backlogs/{k}"
+            if not snapshot.exists(spark, marker):
+                arrived = inbox.committed(since=taken)
+                if not arrived:
+                    return
+                snapshot.write_text(spark, marker, json.dumps(
+                    _cut(inbox.read("rows", stream.schema, since=taken), order, f"{out.root}/_backlog", rows_per_batch)
+                    | {"taken": max(arrived) + 1}
+                ))
+            backlog = json.loads(snapshot.read_text(spark, marker))
+            rows = inbox.read("rows", stream.schema, before=backlog["taken"], since=taken).drop("batch_id")
+            if backlog["path"]:
+                rows = spark.read.schema(f"{_ddl(stream.schema)}, part int").parquet(backlog["path"])
+            for part in range(backlog["parts"]):
+                if first + part not in committed:
+                    batch = rows.filter(F.col("part") == part).drop("part") if backlog["path"] else rows
+                    with _persisted(batch):
+                        process(batch, first + part)
+            taken, first = backlog["taken"], first + backlog["parts"]
+
+
+def _ddl(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def _cut(rows: DataFrame, order: list[str], path: str, rows_per_batch: int) -> dict:
+    """Write waiting rows in parts along the order; few enough rows stay where they are."""
+    parts = -(-rows.count() // rows_per_batch) or 1
+    if parts == 1:
+        return {"parts": 1, "path": None}
+    path = f"{path}/{uuid.uuid4().hex[:12]}"
+    ranged = rows.drop("batch_id").repartitionByRange(parts * RANGES, *order)
+    part = F.floor(F.spark_partition_id() / F.lit(RANGES)).cast("int")
+    ranged.withColumn("part", part).write.partitionBy("part").parquet(path)
+    return {"parts": parts, "path": path}

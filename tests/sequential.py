@@ -50,9 +50,9 @@ def _tod(ts):
     return ((ts.hour * 60 + ts.minute) * 60 + ts.second) * 1_000_000 + ts.microsecond
 
 
-def replay(data_dir):
+def replay(data_dir, order=lambda call: call["request_id"]):
     """Outcomes {request_id: (procedure, outcome, reservation_number, order_total)}
-    and final row counts of the state tables."""
+    and final row counts of the state tables.  Calls act by the key ``order``."""
     clients = _first_by_id(_rows(data_dir, "client"), _client_code, lambda r: r["id"])
     waiter_rows = _rows(data_dir, "waiter")
     waiters = {}
@@ -95,8 +95,8 @@ def replay(data_dir):
     for c in _rows(data_dir, "service_calls"):
         calls.setdefault(c["request_id"], c)
     out = {}
-    for rid in sorted(calls):
-        c = calls[rid]
+    for c in sorted(calls.values(), key=order):
+        rid = c["request_id"]
         p = c["procedure"]
         number, total, outcome = None, None, None
         if p == "restaurant_table_insert":

@@ -9,6 +9,7 @@ import pytest
 from dinerops.plans import replay
 from dinerops.sources import snapshot
 from dinerops.sources.schemas import STATE_TABLES
+from dinerops.sources.tables import read_full
 from tests import sequential
 from tests.tables import call
 from tests.test_scenarios import setup
@@ -62,10 +63,11 @@ def test_one_procedure_changes_only_its_tables(spark, scratch):
         call("order_add_item_recalc", 3, order_number="ЗКЗ-000000001-23", menu_name="Нет такого", quantity=1),
     ])
     folder = replay.run_replay(spark, data_dir, f"{scratch}/lines", procedures=["order_add_item_recalc"])
-    rows = lambda name, *cols: sorted(tuple(r) for r in spark.read.parquet(f"{folder}/{name}.parquet").select(*cols).collect())
+    rows = lambda name, *cols: sorted(tuple(r) for r in read_full(spark, folder, name).select(*cols).collect())
     assert rows("order_items", "order_id", "menu_id", "quantity") == [(1, 1, 2)]
     assert rows("guest_orders", "id", "total_price") == [(1, Decimal("17.00"))]
     assert rows("restaurant_table", "id", "table_number") == [(1, "Д2"), (2, "ОБ2")]
-    assert [r[0] for r in rows("outcomes", "request_id")] == [2, 3]
+    outcomes = spark.read.parquet(f"{folder}/outcomes.parquet").select("request_id").collect()
+    assert sorted(r[0] for r in outcomes) == [2, 3]
     with pytest.raises(ValueError):
         replay.run_replay(spark, data_dir, f"{scratch}/other", procedures=["order_add_item"])

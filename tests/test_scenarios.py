@@ -207,8 +207,8 @@ def test_migration_adds_missing_key_column_once(spark, scratch):
     spark.createDataFrame([], schemas.STATE["guest_orders"]).write.parquet(f"{folder}/guest_orders.parquet")
     layout = [(r.table_name, r.column_name, r.data_type, r.position)
               for r in integrity.migrated_schemas(spark, folder).orderBy("table_name", "position").collect()]
-    assert layout[:5] == [("client", "id", "long", 1), ("client", "client_code", "string", 2),
-                          ("client", "full_name", "string", 3), ("client", "passport", "string", 4),
-                          ("client", "card_number", "string", 5)]
+    assert layout[:5] == [("client", "id", "long", 1), ("client", "full_name", "string", 2),
+                          ("client", "passport", "string", 3), ("client", "card_number", "string", 4),
+                          ("client", "client_code", "string", 5)]
     assert [c for t, c, _, _ in layout if t == "guest_orders"] == [
         "id", "order_number", "client_id", "waiter_id", "order_time", "total_price"]
