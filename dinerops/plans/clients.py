@@ -96,3 +96,22 @@ def merge_duplicate_clients(spark: SparkSession, data_dir: str, folder: str | No
     return found.select(
         "id", "client_code", "full_name", "passport", "card_number", *[F.coalesce(c, F.lit(0)).alias(c) for c in rows]
     )
+
+
+def client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By month of their first order, how many guests order in each later month.
+
+    Records of one person count as one guest; unknown client ids are guests of their own."""
+    groups = identity_groups(state.table(spark, data_dir, "client")).withColumnRenamed("id", "client_id")
+    placed = state.table(spark, data_dir, "guest_orders").filter("client_id is not null and order_time is not null")
+    # A client's orders of one month are one row before anything is joined.
+    months = placed.select("client_id", F.trunc("order_time", "month").alias("month")).distinct()
+    guests = months.join(groups, "client_id", "left").select(F.coalesce("group_id", "client_id").alias("guest"), "month").distinct()
+    first = guests.groupBy("guest").agg(F.min("month").alias("cohort_month"))
+    later = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    active = guests.join(first, "guest").groupBy("cohort_month", later.cast("int").alias("months_later")).agg(
+        F.count(F.lit(1)).alias("guests")
+    )
+    # Everybody orders in the month of their first order, so that month's count is the cohort's size.
+    sizes = active.filter("months_later = 0").select("cohort_month", F.col("guests").alias("cohort_size"))
+    return active.join(sizes, "cohort_month").select("cohort_month", "months_later", "guests", "cohort_size")

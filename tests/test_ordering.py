@@ -45,6 +45,16 @@ def test_global_sequence_is_dense(spark):
     assert [r.seq for r in got] == list(range(101, 401))
 
 
+def test_sparse_order_is_shared_evenly(spark):
+    """Ids far apart, one key holding nearly all rows: numbers stay dense in any number of ranges."""
+    ids = [k * k * 1_000_003 % 2**62 for k in range(1, 4001)]
+    df = spark.createDataFrame([(i, "hot" if k % 50 else None) for k, i in enumerate(ids)], "call_order long, k string")
+    got = assign_sequence(df, "seq", ["k"]).collect()
+    for key in ("hot", None):
+        mine = sorted((r.call_order, r.seq) for r in got if r.k == key)
+        assert [n for _, n in mine] == list(range(1, len(mine) + 1))
+
+
 def test_first_per_key_skips_null_keys(spark):
     df = spark.createDataFrame([(3, "a", 1), (1, "a", 2), (2, None, 3), (5, "b", 4)],
                                "call_order long, k string, v int")
