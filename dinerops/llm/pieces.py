@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from dinerops.llm.textblocks import SPACE, utf8, words
+from dinerops.llm.textblocks import SPACE, utf8
 
 CACHED = 300_000  # pieces that a worker remembers before it starts anew
 LONG = 200  # longer pieces are not remembered
@@ -79,12 +79,12 @@ def spaced_words(texts: pa.Array, whole: str) -> Pieces:
 
 def lone_words(texts: pa.Array) -> Pieces:
     """Cut into words and leave out the white space, for vocabularies that drop it."""
-    found = words(texts)
-    inside = ~SPACE[found.data]
+    data, offsets = utf8(texts)
+    inside = ~SPACE[data]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
     before = np.concatenate([[0], np.cumsum(inside)])
-    begins = np.zeros(before[-1], bool)
-    begins[before[found.start]] = True
-    return cut_at(found.data[inside], before[found.offsets], begins)
+    return cut_at(data[inside], before[offsets], begins[inside])
 
 
 class Encoder:

@@ -29,6 +29,8 @@ RATE = 4  # a context's share moves by one in 2**RATE of the way with each id
 # Checksum of all that follows, ids, distinct ids, bytes of the list.
 _HEAD = struct.Struct("<IHHI")
 
+_EDGES = np.array([[0], [1]])
+
 
 class Damaged(ValueError):
     """A block does not match its checksum."""
@@ -60,9 +62,9 @@ class Model:
         """Mix the predictions for the first `n` blocks."""
         self.at = self.tables[:, :n] + self.last[:, :n]
         self.old = self.follows.take(self.at)
-        self.guess, runs = self.old >> 2, self.old & 3
+        self.guess, self.runs = self.old >> 2, self.old & 3
         same = self.guess[0] == self.guess[1]
-        self.state = self.states[:, :n] + (runs[0] + (runs[1] << 2) + (same.view(np.int8) << 4))
+        self.state = self.states[:, :n] + (self.runs[0] + (self.runs[1] << 2) + (same.view(np.int8) << 4))
         self.extra = self.mass.take(self.state)
         self.left = TOTAL - self.extra[0] - self.extra[1]
 
@@ -72,8 +74,10 @@ class Model:
 
     def interval(self, x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the predictions for x begin and end; `at` is where its count lies."""
-        below, upto = self.extra * (self.guess < x), self.extra * (self.guess <= x)
-        return self._share(at) + below[0] + below[1], self._share(at + 1) + upto[0] + upto[1]
+        low, high = self._share(at + _EDGES)
+        below, own = self.extra * (self.guess < x), self.extra * (self.guess == x)
+        below = below[0] + below[1]
+        return low + below, high + below + own[0] + own[1]
 
     def find(self, target: np.ndarray) -> np.ndarray:
         """The place whose predictions hold the target."""
@@ -90,7 +94,7 @@ class Model:
     def learn(self, x: np.ndarray) -> None:
         """Note what came."""
         n, hit = len(x), self.guess == x
-        self.follows[self.at] = np.where(hit, self.old + (self.old & 3 < 3), (x << 2) + 1)
+        self.follows[self.at] = np.where(hit, self.old + (self.runs < 3), (x << 2) + 1)
         hit[0] &= ~hit[1]
         self.mass[self.state] = self.extra + ((np.int32(SHARE) * hit - self.extra) >> RATE)
         self.last[1, :n] = (x * 677 + self.last[0, :n]) & (WIDE - 1)
