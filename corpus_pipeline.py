@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerops.llm import decontamination, jaccard_join, language_id, packing, toxicity
@@ -21,39 +21,55 @@ LANGUAGE_SHARE = 0.25
 TOXIC = 0.5
 
 
+def _wrapped(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """Documents as one column beside the given ones, so that no other names can clash."""
+    return docs.select(F.struct("*").alias("doc"), *columns)
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose text is in a language that the documents themselves teach."""
-    found = language_id.identify(docs, language_id.fit(docs), into="_language")
-    known = (F.col("_language.lang") != language_id.UNKNOWN) & (F.col("_language.score") >= LANGUAGE_SHARE)
-    return found.filter(known).select(*docs.columns)
+    """Keep documents whose text is in a language that the documents themselves teach.
+
+    Null texts and texts without letters are in no language and go.  Repeated rows stay.
+    """
+    found = language_id.identify(_wrapped(docs, "text"), language_id.fit(docs), into="language")
+    known = (F.col("language.lang") != language_id.UNKNOWN) & (F.col("language.score") >= LANGUAGE_SHARE)
+    return found.filter(known).select("doc.*")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents that are more likely clean than toxic."""
+    """Keep documents that are more likely clean than toxic.
+
+    Null and empty texts and repeated rows stay.
+    """
     tagger = toxicity.fit(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return toxicity.detect(docs, tagger, into="_toxicity").filter(F.col("_toxicity.score") < TOXIC).select(*docs.columns)
+    return toxicity.detect(_wrapped(docs, "text"), tagger, into="toxicity").filter(F.col("toxicity.score") < TOXIC).select("doc.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates, by id.
 
     The text counts as part of the id, so documents without an id or with the same one
-    stay apart unless their texts are near-duplicates.
+    stay apart unless their texts are near-duplicates.  Null and empty texts have no
+    near-duplicates; of repeated rows one stays.
     """
     key = F.struct(
         F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
         F.xxhash64("text").alias("text"),
-    )
-    groups = jaccard_join.group(docs.select(key.alias("_key"), "text"), key="_key")
-    first = groups.filter(F.col("_key") == F.col("component_id")).select("_key").distinct()
-    return docs.withColumn("_key", key).join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    ).alias("key")
+    groups = jaccard_join.group(docs.select(key, "text"), key="key")
+    first = groups.filter(F.col("key") == F.col("component_id")).select("key").distinct()
+    return _wrapped(docs, key).join(first, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents that hold no passage of a benchmark."""
+    """Keep documents that hold no passage of a benchmark.
+
+    Null and empty texts and repeated rows stay.
+    """
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    found = decontamination.find_items(docs.select(F.xxhash64("text").alias("_text"), "text"), items, key="_text")
-    return docs.withColumn("_text", F.xxhash64("text")).join(found.select("_text").distinct(), "_text", "left_anti").select(*docs.columns)
+    key = F.xxhash64("text").alias("key")
+    found = decontamination.find_items(docs.select(key, "text"), items, key="key").select("key").distinct()
+    return _wrapped(docs, key).join(found, "key", "left_anti").select("doc.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
