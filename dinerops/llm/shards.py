@@ -27,35 +27,44 @@ from dinerops.sources.staging import stage
 
 BLOCKS = 4096  # blocks at most; more input partitions share them
 PART = 50_000  # rows of a shard that one task numbers, on average
-_DRAWN = 900_000_000  # rows that one drawing covers, which NumPy limits to 10**9
+_DRAWN = 10**9  # from so many rows on, NumPy draws no hypergeometric numbers
 
 
-def draw(blocks: dict[int, int], shards: int, seed: int) -> Iterator[tuple[int, list[int]]]:
-    """For each block the number of rows that it sends to each shard.
+def _share(random: np.random.Generator, own: int, others: int, n: int) -> int:
+    """How many of n rows, drawn from two kinds without putting any back, are of the first kind.
 
-    Blocks beyond `_DRAWN` rows are drawn in groups; each group is spread evenly by itself.
+    For any number of rows: all outcomes within 12 standard deviations of the likeliest one are
+    weighed.  The rest has a probability below what a float can tell from zero.
     """
-    random = np.random.default_rng(seed)
-    total, group = 0, []
+    total = own + others
+    least, most = max(0, n - others), min(n, own)
+    if least == most:
+        return least
+    middle = min(most, max(least, (n + 1) * (own + 1) // (total + 2)))
+    reach = 12 * int(np.sqrt(n * (own / total) * (others / total) * ((total - n) / (total - 1)))) + 50
+    k = np.arange(max(least, middle - reach), min(most, middle + reach), dtype=np.float64)
+    # The logarithm of how much likelier k + 1 is than k.
+    steps = np.log(own - k) + np.log(n - k) - np.log(k + 1) - np.log(others - n + k + 1)
+    weight = np.concatenate([[0.0], np.cumsum(steps)])
+    ends = np.cumsum(np.exp(weight - weight.max()))
+    return max(least, middle - reach) + int(np.searchsorted(ends, random.random() * ends[-1], "right"))
 
-    def sizes(rows: int) -> np.ndarray:
-        return rows // shards + (np.arange(shards) < rows % shards)
-
-    def drawn() -> Iterator[tuple[int, list[int]]]:
-        before = total - sum(n for _, n in group)
-        left = sizes(total) - sizes(before)
-        for block, n in group:
-            sent = random.multivariate_hypergeometric(left, n)
-            left = left - sent
-            yield block, sent.tolist()
 
+def draw(blocks: dict[int, int], shards: int, seed: int) -> Iterator[tuple[int, list[int]]]:
+    """For each block the number of rows that it sends to each shard."""
+    random = np.random.default_rng(seed)
+    total = sum(blocks.values())
+    left = total // shards + (np.arange(shards) < total % shards)
     for block, n in sorted(blocks.items()):
-        if group and sum(m for _, m in group) + n > _DRAWN:
-            yield from drawn()
-            group = []
-        group.append((block, n))
-        total += n
-    yield from drawn()
+        if left.sum() < _DRAWN:
+            sent = random.multivariate_hypergeometric(left, n)
+        else:
+            sent, others = np.zeros(shards, np.int64), int(left.sum())
+            for k, own in enumerate(left.tolist()):
+                others -= own
+                sent[k] = _share(random, own, others, n - int(sent.sum()))
+        left = left - sent
+        yield block, sent.tolist()
 
 
 def shuffle_into_shards(docs: DataFrame, shards: int = 24, seed: int = 7) -> DataFrame:
