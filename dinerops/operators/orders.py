@@ -91,8 +91,9 @@ def apply_order_calls(
 
     Returns ``lines`` (request_id, outcome, order_total, order_id, menu_id, quantity,
     item_price), ``resets`` (request_id, outcome, lines_removed, order_id), ``totals``
-    (order_id, total_price: the stored total after the calls, for touched orders)
-    and ``order_items`` (the table after the calls).  ``base`` (order_id,
+    (order_id, total_price: the stored total after the calls, for touched orders),
+    ``order_items`` (the table after the calls), and the lines it gained (``new_lines``)
+    and lost (``removed_lines``).  ``base`` (order_id,
     base_amount, base_lines), when given, replaces the sums of stored lines: callers
     that carry running totals from earlier batches pass them this way.  ``keep`` gets
     the frames that several results come from, and may return a stored copy of them.
@@ -124,11 +125,10 @@ def apply_order_calls(
         touched = ok.select("order_id").distinct()
 
     if base is None:
-        stored = (
-            order_items.join(touched, "order_id", "left_semi")
-            .groupBy("order_id")
-            .agg(F.sum(line_amount()).alias("base_amount"), F.count(F.lit(1)).alias("base_lines"))
-        )
+        # Summed first: one row for each order moves, not each of its lines.
+        stored = order_items.groupBy("order_id").agg(
+            F.sum(line_amount()).alias("base_amount"), F.count(F.lit(1)).alias("base_lines")
+        ).join(touched, "order_id", "left_semi")
     else:
         stored = base.join(touched, "order_id", "left_semi").select("order_id", "base_amount", "base_lines")
 
@@ -174,14 +174,16 @@ def apply_order_calls(
         last_events = last_events.unionByName(
             ok_resets.select("order_id", ORDER, F.lit(0).cast("decimal(10,2)").alias("total"))
         )
-        last_reset = ok_resets.groupBy("order_id").agg(F.max(ORDER).alias("last_reset"))
+        last_reset = keep("last_resets", ok_resets.groupBy("order_id").agg(F.max(ORDER).alias("last_reset")))
         kept_new = ok_run.join(last_reset, "order_id", "left").filter(F.col("seg").eqNullSafe(F.col("last_reset")))
         kept_old = order_items.join(last_reset.select("order_id"), "order_id", "left_anti")
+        removed = order_items.join(last_reset.select("order_id"), "order_id", "left_semi")
     else:
-        kept_new, kept_old = ok_run, order_items
+        kept_new, kept_old, removed = ok_run, order_items, order_items.filter(F.lit(False))
 
     result["totals"] = last_events.groupBy("order_id").agg(F.max_by("total", ORDER).alias("total_price"))
     result["new_lines"] = kept_new.select("order_id", "menu_id", "quantity", "item_price")
+    result["removed_lines"] = removed
     result["order_items"] = kept_old.select(*order_items.columns).unionByName(
         result["new_lines"], allowMissingColumns=True
     )

@@ -32,7 +32,8 @@ from dinerops.plans import state
 from dinerops.session import fresh_dir, shared_dir
 from dinerops.sources import snapshot
 from dinerops.sources.schemas import FEEDS, MIGRATED_KEYS, STATE, STATE_TABLES
-from dinerops.sources.tables import read_full, unique_calls
+from dinerops.sources.staging import stage
+from dinerops.sources.tables import read_full, unique_feed
 
 # The tables that accepted calls of each procedure change.
 CHANGES = {
@@ -72,19 +73,20 @@ def _outcome(df: DataFrame, procedure: str | Column, number=None, total=None) ->
     )
 
 
-def replay_frames(spark: SparkSession, data_dir: str, calls: DataFrame, stage: str, order: Ordering = BY_REQUEST,
-                  procedures: list[str] = PROCEDURES) -> dict[str, DataFrame]:
-    """Lazy frames of the replay: ``outcomes`` and the eleven state tables after it.
+def replay_frames(spark: SparkSession, data_dir: str, calls: DataFrame, folder: str, order: Ordering = BY_REQUEST,
+                  procedures: list[str] = PROCEDURES, list_changes: bool = False) -> dict[str, DataFrame]:
+    """Lazy frames of the replay: ``outcomes`` and the eleven state tables after it; with
+    ``list_changes`` also ``changes``, the rows of all tables that the calls add, remove or change.
 
     ``calls`` is the de-duplicated call feed, with calls of ``procedures`` only.  The frames that
-    several outputs share are cut from their lineage: written as Parquet under ``stage`` (the
+    several outputs share are cut from their lineage: written as Parquet under ``folder`` (the
     run folder, so a restarted run reuses the stages it already committed).
     """
     def keep(name: str, df: DataFrame) -> DataFrame:
-        path = f"{stage}/_stage/{name}.parquet"
-        if not snapshot.table_done(spark, stage, f"_stage_{name}"):
+        path = f"{folder}/_stage/{name}.parquet"
+        if not snapshot.table_done(spark, folder, f"_stage_{name}"):
             df.write.mode("overwrite").parquet(path)
-            snapshot.write_text(spark, f"{stage}/_done/_stage_{name}", "")
+            snapshot.write_text(spark, f"{folder}/_done/_stage_{name}", "")
         return spark.read.schema(df.schema).parquet(path)
 
     def of(procedure: str) -> DataFrame | None:
@@ -96,9 +98,12 @@ def replay_frames(spark: SparkSession, data_dir: str, calls: DataFrame, stage: s
 
     def append(name: str, rows: DataFrame) -> None:
         after[name] = after[name].unionByName(rows, allowMissingColumns=True)
+        come[name].append(rows)
 
     given = {name: state.keyed(spark, data_dir, name) for name in STATE_TABLES}
     after, outcomes = dict(given), []
+    # Rows that calls take from each table or put into it; a replaced row is in both.
+    gone, come = ({name: [] for name in STATE_TABLES} for _ in range(2))
     menu, reservation, guest_orders = given["menu"], given["reservation"], given["guest_orders"]
 
     # Dining tables first: bookings see tables added by earlier calls.
@@ -122,6 +127,9 @@ def replay_frames(spark: SparkSession, data_dir: str, calls: DataFrame, stage: s
     if (cancels := of("reservation_cancel")) is not None:
         judged = keep("cancellations", reservations.cancel(cancels, timeline))
         outcomes.append(_outcome(judged, "reservation_cancel"))
+        cancelled = judged.filter(F.col("outcome") == oc.OK).select("reservation_number")
+        gone["reservation"].append(after["reservation"].join(cancelled, "reservation_number", "left_semi"))
+        come["reservation"].append(reservations.cancellation_state(judged, after["reservation"]))
         after["reservation"] = reservations.apply_cancellations(after["reservation"], judged)
     if (preorders := of("reservation_item_insert")) is not None:
         judged = keep("preorders", reservations.preorder(preorders, timeline, menu))
@@ -135,8 +143,9 @@ def replay_frames(spark: SparkSession, data_dir: str, calls: DataFrame, stage: s
         if deletes is not None:
             judged = keep("ingredient_deletes", found["deletes"])
             outcomes.append(_outcome(judged, "ingredient_delete"))
-            gone = judged.filter(F.col("outcome") == oc.OK).select(F.col("ingredient_id").alias("id"))
-            after["ingredient"] = after["ingredient"].join(gone, "id", "left_anti")
+            deleted = judged.filter(F.col("outcome") == oc.OK).select(F.col("ingredient_id").alias("id"))
+            gone["ingredient"].append(after["ingredient"].join(deleted, "id", "left_semi"))
+            after["ingredient"] = after["ingredient"].join(deleted, "id", "left_anti")
         if links is not None:
             judged = keep("ingredient_links", found["links"])
             outcomes.append(_outcome(judged, "menu_ingredient_insert"))
@@ -158,12 +167,28 @@ def replay_frames(spark: SparkSession, data_dir: str, calls: DataFrame, stage: s
             outcomes.append(_outcome(found["lines"], "order_add_item_recalc", total=F.col("order_total")))
         if resets is not None:
             outcomes.append(_outcome(found["resets"], "reset_order"))
+        touched = after["guest_orders"].join(found["totals"].select(F.col("order_id").alias("id")), "id", "left_semi")
+        gone["guest_orders"].append(touched)
+        come["guest_orders"].append(orders.apply_totals(touched, found["totals"]))
         after["guest_orders"] = orders.apply_totals(after["guest_orders"], found["totals"])
+        gone["order_items"].append(found["removed_lines"])
+        come["order_items"].append(found["new_lines"])
         after["order_items"] = found["order_items"]
 
     unknown = calls.filter(~F.col("procedure").isin(PROCEDURES) | F.col("procedure").isNull())
     outcomes.append(_outcome(unknown.withColumn("outcome", F.lit(None).cast("string")), F.col("procedure")))
-    return {"outcomes": reduce(DataFrame.unionByName, outcomes), **after}
+    frames = {"outcomes": reduce(DataFrame.unionByName, outcomes), **after}
+    if list_changes:
+        def rows(name: str, parts: list[DataFrame]) -> DataFrame:
+            none = given[name].filter(F.lit(False))
+            return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, none)
+
+        # All other rows are equal in both states, so only these need to be compared.
+        frames["changes"] = state.all_rows({
+            name: changes.changed_rows(rows(name, gone[name]), rows(name, come[name]))
+            for name in STATE_TABLES if gone[name] or come[name]
+        }, "change")
+    return frames
 
 
 def _staged_calls(spark: SparkSession, folder: str, calls: DataFrame) -> DataFrame:
@@ -179,13 +204,14 @@ def _staged_calls(spark: SparkSession, folder: str, calls: DataFrame) -> DataFra
 
 def run_replay(spark: SparkSession, data_dir: str, folder: str, stop_after: int | None = None,
                procedures: list[str] | None = None, calls: DataFrame | None = None,
-               order: Ordering = BY_REQUEST) -> str:
+               order: Ordering = BY_REQUEST, list_changes: bool = False) -> str:
     """Replay into ``folder`` (a new folder, or the folder of an interrupted run on
     the same inputs) and mark it complete.  Tables already marked done are kept.
 
     ``procedures`` names the kinds of call to apply, all by default; the others leave no
     trace in the written tables, and tables that no chosen call can change are carried over
-    from ``data_dir``.  A restarted run keeps the calls it began with.  ``calls`` are
+    from ``data_dir`` unless they lack keys.  With ``list_changes`` the changed rows are
+    written too, as ``changes``.  A restarted run keeps the calls it began with.  ``calls`` are
     the call feed of ``data_dir`` by default; they take effect along ``order``.
     ``stop_after`` stops the run after that many table writes, as a crash would.
     """
@@ -195,16 +221,19 @@ def run_replay(spark: SparkSession, data_dir: str, folder: str, stop_after: int
         raise ValueError(f"unknown procedures: {sorted(unknown)}")
     if snapshot.is_complete(spark, folder):
         return folder
-    calls = unique_calls(spark, data_dir) if calls is None else calls
+    calls = unique_feed(spark, data_dir) if calls is None else calls
     carried = []
     if procedures is not None:
         calls = calls.filter(F.col("procedure").isin(procedures))
-        changed = {name for procedure in procedures for name in CHANGES[procedure]} | set(MIGRATED_KEYS)
+        changed = {name for procedure in procedures for name in CHANGES[procedure]}
+        changed |= {name for name, key in MIGRATED_KEYS.items()
+                    if name not in changed and not read_full(spark, data_dir, name).filter(F.col(key).isNull()).isEmpty()}
         carried = [name for name in STATE_TABLES if name not in changed
                    and snapshot.exists(spark, snapshot.locate(spark, data_dir, name))]
-    frames = replay_frames(spark, data_dir, _staged_calls(spark, folder, calls), folder, order, procedures or PROCEDURES)
+    frames = replay_frames(spark, data_dir, _staged_calls(spark, folder, calls), folder, order,
+                           PROCEDURES if procedures is None else procedures, list_changes)
     written = 0
-    for name in ["outcomes"] + STATE_TABLES:
+    for name in ["outcomes", *["changes"] * list_changes, *STATE_TABLES]:
         if snapshot.table_done(spark, folder, name):
             continue
         if name in carried:
@@ -253,31 +282,32 @@ def replayed_state_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.all_rows({name: read_full(spark, folder, name) for name in STATE_TABLES})
 
 
-def apply_procedure(spark: SparkSession, data_dir: str, procedure: str, folder: str | None = None) -> DataFrame:
+def apply_procedure(spark: SparkSession, data_dir: str, procedure: str, folder: str | None = None,
+                    calls: DataFrame | None = None) -> DataFrame:
     """Apply one procedure's calls, write the new state to ``folder`` (a new one by default) and
     list every row that changed (see :func:`dinerops.operators.changes.changed_rows`).
 
     Filling missing keys is no change."""
-    folder = run_replay(spark, data_dir, folder or fresh_dir(spark, procedure), procedures=[procedure])
-    rows = {
-        name: changes.changed_rows(state.keyed(spark, data_dir, name), read_full(spark, folder, name))
-        for name in CHANGES[procedure]
-    }
-    return state.all_rows(rows, "change").select(F.lit(procedure).alias("procedure"), "*")
+    folder = run_replay(spark, data_dir, folder or fresh_dir(spark, procedure), procedures=[procedure], calls=calls,
+                        list_changes=True)
+    return spark.read.parquet(f"{folder}/changes.parquet").select(F.lit(procedure).alias("procedure"), "*")
 
 
 def apply_single_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each procedure changes if only its calls are applied to the given state.
 
-    The runs share nothing, so several go on at a time."""
+    Repeated calls are removed and missing keys filled once for all runs.  The runs share
+    nothing else, so several go on at a time."""
+    calls = stage(unique_feed(spark, data_dir), "calls", "procedure")
+    given = run_replay(spark, data_dir, fresh_dir(spark, "given"), procedures=[], calls=calls)
     with ThreadPoolExecutor(RUNS_AT_A_TIME) as pool:
-        runs = pool.map(lambda procedure: apply_procedure(spark, data_dir, procedure), PROCEDURES)
+        runs = pool.map(lambda procedure: apply_procedure(spark, given, procedure, calls=calls), PROCEDURES)
         return reduce(DataFrame.unionAll, runs)
 
 
 def call_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls per (procedure, outcome) after replaying the whole feed."""
-    frames = replay_frames(spark, data_dir, unique_calls(spark, data_dir), fresh_dir(spark, "summary"))
+    frames = replay_frames(spark, data_dir, unique_feed(spark, data_dir), fresh_dir(spark, "summary"))
     return frames["outcomes"].groupBy("procedure", "outcome").agg(F.count(F.lit(1)).alias("calls"))
 
 

@@ -9,7 +9,7 @@ import pytest
 from dinerops.plans import replay
 from dinerops.sources import snapshot
 from dinerops.sources.schemas import STATE_TABLES
-from dinerops.sources.tables import read_full
+from dinerops.sources.tables import read_full, unique_feed
 from tests import sequential
 from tests.tables import call
 from tests.test_scenarios import setup
@@ -71,3 +71,15 @@ def test_one_procedure_changes_only_its_tables(spark, scratch):
     assert sorted(r[0] for r in outcomes) == [2, 3]
     with pytest.raises(ValueError):
         replay.run_replay(spark, data_dir, f"{scratch}/other", procedures=["order_add_item"])
+
+
+def test_runs_copy_no_table_that_stays_as_it_is(spark, scratch):
+    """Once keys are filled, a run writes only the tables that its calls can change.  The calls are made up."""
+    data_dir = setup(spark, scratch, [call("restaurant_table_insert", 1, table_number="Н1", seats_count=6)] * 3)
+    filled = replay.run_replay(spark, data_dir, f"{scratch}/filled", procedures=[])
+    calls = unique_feed(spark, data_dir)
+    assert calls.count() == 1
+    folder = replay.run_replay(spark, filled, f"{scratch}/tables", procedures=["restaurant_table_insert"], calls=calls)
+    written = {name for name in STATE_TABLES if snapshot.exists(spark, f"{folder}/{name}.parquet")}
+    assert written == {"restaurant_table"}
+    assert snapshot.manifest(spark, folder)["restaurant_table"] == snapshot.manifest(spark, filled)["restaurant_table"] + 1
