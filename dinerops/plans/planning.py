@@ -11,6 +11,7 @@ from dinerops.plans import replay, state
 from dinerops.session import fresh_dir
 
 SITTING_HOURS = 2
+PREORDERS = 20_000  # pre-ordered dishes whose ingredients one task sums
 HOUR = 3_600_000_000  # microseconds
 
 
@@ -18,12 +19,16 @@ def purchase_plan(reservation: DataFrame, preorders: DataFrame, links: DataFrame
     """Pre-ordered portions that need each ingredient, and their bookings, for each visit date.
 
     Only active bookings with a visit time count.  A dish's portions are summed for each booking
-    before its ingredients are looked up."""
+    before its ingredients are looked up.
+
+    Dates and ids take so few bytes that tasks of equal bytes would sum ever more rows, so the
+    tasks are dealt by rows."""
     visits = reservation.filter("status = 'active' and planned_visit_at is not null").select(
         F.col("id").alias("reservation_id"), F.to_date("planned_visit_at").alias("visit_date")
     )
     dishes = preorders.groupBy("reservation_id", "menu_id").agg(F.sum(F.coalesce("quantity", F.lit(0))).alias("portions"))
     needed = dishes.join(visits, "reservation_id").join(links.select("menu_id", "ingredient_id").distinct(), "menu_id")
+    needed = needed.repartition(preorders.count() // PREORDERS + 1, "visit_date", "ingredient_id")
     each = needed.groupBy("visit_date", "ingredient_id", "reservation_id").agg(F.sum("portions").alias("portions"))
     plan = each.groupBy("visit_date", "ingredient_id").agg(F.sum("portions").alias("portions"), F.count(F.lit(1)).alias("bookings"))
     names = ingredient.select(F.col("id").alias("ingredient_id"), "name")

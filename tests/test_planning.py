@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -35,6 +36,19 @@ def test_purchases(spark):
     assert set(map(tuple, plan.collect())) == {(date, 10, "Соль", 9, 2), (date, 20, None, 4, 2)}
 
 
+def test_more_purchases_take_more_tasks(spark, monkeypatch):
+    """A made-up booking for each of 40 dates, summed by one task for every ten."""
+    monkeypatch.setattr(planning, "PREORDERS", 10)
+    days = [dt.datetime(2024, 3, 1) + dt.timedelta(days=k) for k in range(40)]
+    plan = planning.purchase_plan(
+        _frame(spark, "reservation", [{"id": k, "status": "active", "planned_visit_at": day} for k, day in enumerate(days)]),
+        _frame(spark, "reservation_items", [dict(reservation_id=k, menu_id=1, quantity=k) for k in range(40)]),
+        _frame(spark, "menu_ingredient", [dict(menu_id=1, ingredient_id=10)]),
+        _frame(spark, "ingredient", [{"id": 10, "name": "Соль"}]))
+    assert set(map(tuple, plan.collect())) == {(day.date(), 10, "Соль", k, 1) for k, day in enumerate(days)}
+    assert re.search(r"hashpartitioning\(visit_date#\d+, ingredient_id#\d+L, 5\)", plan._jdf.queryExecution().toString())
+
+
 def test_free_tables_equal_a_full_search(spark):
     r = random.Random(8)
     at = lambda: ts("2024-03-01 00:00") + dt.timedelta(minutes=30 * r.randint(0, 40))
