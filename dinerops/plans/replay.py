@@ -18,6 +18,7 @@ inputs writes exactly what one uninterrupted run writes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -63,6 +64,12 @@ class ReplayStopped(RuntimeError):
     """Raised when a run is told to stop part way (used to exercise restarts)."""
 
 
+def _at_once(do: Callable, items: list) -> list:
+    """Results of ``do`` for each item, several at a time: small steps leave most cores idle."""
+    with ThreadPoolExecutor(RUNS_AT_A_TIME) as pool:
+        return list(pool.map(do, items))
+
+
 def _outcome(df: DataFrame, procedure: str | Column, number=None, total=None) -> DataFrame:
     return df.select(
         "request_id",
@@ -106,74 +113,80 @@ def replay_frames(spark: SparkSession, data_dir: str, calls: DataFrame, folder:
     gone, come = ({name: [] for name in STATE_TABLES} for _ in range(2))
     menu, reservation, guest_orders = given["menu"], given["reservation"], given["guest_orders"]
 
-    # Dining tables first: bookings see tables added by earlier calls.
-    new_tables = None
-    if (adds := of("restaurant_table_insert")) is not None:
-        judged = keep("tables", catalog.add_tables(adds, given["restaurant_table"]))
-        outcomes.append(_outcome(judged, "restaurant_table_insert"))
-        new_tables = numbered("tables_ok", judged.filter(F.col("outcome") == oc.OK), "table_id", given["restaurant_table"])
-        append("restaurant_table", new_tables.select(F.col("table_id").alias("id"), "table_number", "seats_count"))
-
-    # Bookings, numbered per year; cancellations and pre-orders see earlier bookings.
-    booked = None
-    if (bookings := of("reservation_insert_auto")) is not None:
-        tables = catalog.table_timeline(given["restaurant_table"], new_tables)
-        judged = keep("bookings", reservations.book(bookings, given["client"], tables, reservation))
-        outcomes.append(_outcome(judged, "reservation_insert_auto", number=F.col("reservation_number")))
-        booked = numbered("bookings_ok", reservations.booked_rows(judged), "reservation_id", reservation)
-        append("reservation", booked.select(F.col("reservation_id").alias("id"), *STATE["reservation"].names[1:]))
-        append("reservation_tables", booked.select("reservation_id", "table_id"))
-    timeline = reservations.reservation_timeline(reservation, booked)
-    if (cancels := of("reservation_cancel")) is not None:
-        judged = keep("cancellations", reservations.cancel(cancels, timeline))
-        outcomes.append(_outcome(judged, "reservation_cancel"))
-        cancelled = judged.filter(F.col("outcome") == oc.OK).select("reservation_number")
-        gone["reservation"].append(after["reservation"].join(cancelled, "reservation_number", "left_semi"))
-        come["reservation"].append(reservations.cancellation_state(judged, after["reservation"]))
-        after["reservation"] = reservations.apply_cancellations(after["reservation"], judged)
-    if (preorders := of("reservation_item_insert")) is not None:
-        judged = keep("preorders", reservations.preorder(preorders, timeline, menu))
-        outcomes.append(_outcome(judged, "reservation_item_insert"))
-        append("reservation_items", judged.filter(F.col("outcome") == oc.OK).select(*STATE["reservation_items"].names))
-
-    # Ingredient deletions and links share each ingredient's history.
-    deletes, links = of("ingredient_delete"), of("menu_ingredient_insert")
-    if deletes is not None or links is not None:
-        found = catalog.ingredient_calls(deletes, links, menu, given["ingredient"], given["menu_ingredient"])
-        if deletes is not None:
-            judged = keep("ingredient_deletes", found["deletes"])
-            outcomes.append(_outcome(judged, "ingredient_delete"))
-            deleted = judged.filter(F.col("outcome") == oc.OK).select(F.col("ingredient_id").alias("id"))
-            gone["ingredient"].append(after["ingredient"].join(deleted, "id", "left_semi"))
-            after["ingredient"] = after["ingredient"].join(deleted, "id", "left_anti")
-        if links is not None:
-            judged = keep("ingredient_links", found["links"])
-            outcomes.append(_outcome(judged, "menu_ingredient_insert"))
-            append("menu_ingredient", judged.filter(F.col("outcome") == oc.OK).select("menu_id", "ingredient_id"))
-
-    # Orders: opened orders take lines; resets restart an order's lines.
-    opened = None
-    if (opens := of("open_order")) is not None:
-        judged = keep("opens", orders.open_orders(opens, given["client"], given["waiter"], guest_orders))
-        outcomes.append(_outcome(judged, "open_order"))
-        opened = numbered("opens_ok", orders.opened_rows(judged), "order_id", guest_orders)
-        append("guest_orders", opened.select(F.col("order_id").alias("id"), *STATE["guest_orders"].names[1:]))
-    lines, resets = of("order_add_item_recalc"), of("reset_order")
-    if lines is not None or resets is not None:
-        no_lines = order.attach(spark.createDataFrame([], FEEDS["service_calls"]))
-        found = orders.apply_order_calls(no_lines if lines is None else lines, resets,
-                                         orders.order_timeline(guest_orders, opened), menu, given["order_items"], keep=keep)
-        if lines is not None:
-            outcomes.append(_outcome(found["lines"], "order_add_item_recalc", total=F.col("order_total")))
-        if resets is not None:
-            outcomes.append(_outcome(found["resets"], "reset_order"))
-        touched = after["guest_orders"].join(found["totals"].select(F.col("order_id").alias("id")), "id", "left_semi")
-        gone["guest_orders"].append(touched)
-        come["guest_orders"].append(orders.apply_totals(touched, found["totals"]))
-        after["guest_orders"] = orders.apply_totals(after["guest_orders"], found["totals"])
-        gone["order_items"].append(found["removed_lines"])
-        come["order_items"].append(found["new_lines"])
-        after["order_items"] = found["order_items"]
+    def apply_bookings() -> None:
+        # Dining tables first: bookings see tables added by earlier calls.
+        new_tables = None
+        if (adds := of("restaurant_table_insert")) is not None:
+            judged = keep("tables", catalog.add_tables(adds, given["restaurant_table"]))
+            outcomes.append(_outcome(judged, "restaurant_table_insert"))
+            new_tables = numbered("tables_ok", judged.filter(F.col("outcome") == oc.OK), "table_id", given["restaurant_table"])
+            append("restaurant_table", new_tables.select(F.col("table_id").alias("id"), "table_number", "seats_count"))
+
+        # Bookings, numbered per year; cancellations and pre-orders see earlier bookings.
+        booked = None
+        if (bookings := of("reservation_insert_auto")) is not None:
+            tables = catalog.table_timeline(given["restaurant_table"], new_tables)
+            judged = keep("bookings", reservations.book(bookings, given["client"], tables, reservation))
+            outcomes.append(_outcome(judged, "reservation_insert_auto", number=F.col("reservation_number")))
+            booked = numbered("bookings_ok", reservations.booked_rows(judged), "reservation_id", reservation)
+            append("reservation", booked.select(F.col("reservation_id").alias("id"), *STATE["reservation"].names[1:]))
+            append("reservation_tables", booked.select("reservation_id", "table_id"))
+        timeline = reservations.reservation_timeline(reservation, booked)
+        if (cancels := of("reservation_cancel")) is not None:
+            judged = keep("cancellations", reservations.cancel(cancels, timeline))
+            outcomes.append(_outcome(judged, "reservation_cancel"))
+            cancelled = judged.filter(F.col("outcome") == oc.OK).select("reservation_number")
+            gone["reservation"].append(after["reservation"].join(cancelled, "reservation_number", "left_semi"))
+            come["reservation"].append(reservations.cancellation_state(judged, after["reservation"]))
+            after["reservation"] = reservations.apply_cancellations(after["reservation"], judged)
+        if (preorders := of("reservation_item_insert")) is not None:
+            judged = keep("preorders", reservations.preorder(preorders, timeline, menu))
+            outcomes.append(_outcome(judged, "reservation_item_insert"))
+            append("reservation_items", judged.filter(F.col("outcome") == oc.OK).select(*STATE["reservation_items"].names))
+
+    def apply_ingredient_calls() -> None:
+        # Ingredient deletions and links share each ingredient's history.
+        deletes, links = of("ingredient_delete"), of("menu_ingredient_insert")
+        if deletes is not None or links is not None:
+            found = catalog.ingredient_calls(deletes, links, menu, given["ingredient"], given["menu_ingredient"])
+            if deletes is not None:
+                judged = keep("ingredient_deletes", found["deletes"])
+                outcomes.append(_outcome(judged, "ingredient_delete"))
+                deleted = judged.filter(F.col("outcome") == oc.OK).select(F.col("ingredient_id").alias("id"))
+                gone["ingredient"].append(after["ingredient"].join(deleted, "id", "left_semi"))
+                after["ingredient"] = after["ingredient"].join(deleted, "id", "left_anti")
+            if links is not None:
+                judged = keep("ingredient_links", found["links"])
+                outcomes.append(_outcome(judged, "menu_ingredient_insert"))
+                append("menu_ingredient", judged.filter(F.col("outcome") == oc.OK).select("menu_id", "ingredient_id"))
+
+    def apply_orders() -> None:
+        # Orders: opened orders take lines; resets restart an order's lines.
+        opened = None
+        if (opens := of("open_order")) is not None:
+            judged = keep("opens", orders.open_orders(opens, given["client"], given["waiter"], guest_orders))
+            outcomes.append(_outcome(judged, "open_order"))
+            opened = numbered("opens_ok", orders.opened_rows(judged), "order_id", guest_orders)
+            append("guest_orders", opened.select(F.col("order_id").alias("id"), *STATE["guest_orders"].names[1:]))
+        lines, resets = of("order_add_item_recalc"), of("reset_order")
+        if lines is not None or resets is not None:
+            no_lines = order.attach(spark.createDataFrame([], FEEDS["service_calls"]))
+            found = orders.apply_order_calls(no_lines if lines is None else lines, resets,
+                                             orders.order_timeline(guest_orders, opened), menu, given["order_items"], keep=keep)
+            if lines is not None:
+                outcomes.append(_outcome(found["lines"], "order_add_item_recalc", total=F.col("order_total")))
+            if resets is not None:
+                outcomes.append(_outcome(found["resets"], "reset_order"))
+            touched = after["guest_orders"].join(found["totals"].select(F.col("order_id").alias("id")), "id", "left_semi")
+            gone["guest_orders"].append(touched)
+            come["guest_orders"].append(orders.apply_totals(touched, found["totals"]))
+            after["guest_orders"] = orders.apply_totals(after["guest_orders"], found["totals"])
+            gone["order_items"].append(found["removed_lines"])
+            come["order_items"].append(found["new_lines"])
+            after["order_items"] = found["order_items"]
+
+    # These change different tables and need nothing of each other.
+    _at_once(lambda step: step(), [apply_bookings, apply_ingredient_calls, apply_orders])
 
     unknown = calls.filter(~F.col("procedure").isin(PROCEDURES) | F.col("procedure").isNull())
     outcomes.append(_outcome(unknown.withColumn("outcome", F.lit(None).cast("string")), F.col("procedure")))
@@ -232,17 +245,18 @@ def run_replay(spark: SparkSession, data_dir: str, folder: str, stop_after: int
                    and snapshot.exists(spark, snapshot.locate(spark, data_dir, name))]
     frames = replay_frames(spark, data_dir, _staged_calls(spark, folder, calls), folder, order,
                            PROCEDURES if procedures is None else procedures, list_changes)
-    written = 0
-    for name in ["outcomes", *["changes"] * list_changes, *STATE_TABLES]:
-        if snapshot.table_done(spark, folder, name):
-            continue
+    names = ["outcomes", *["changes"] * list_changes, *STATE_TABLES]
+    names = [name for name in names if not snapshot.table_done(spark, folder, name)][:stop_after]
+
+    def write(name: str) -> None:
         if name in carried:
             snapshot.carry_over(spark, folder, name, data_dir)
         else:
             snapshot.write_table(spark, folder, name, frames[name])
-        written += 1
-        if stop_after is not None and written >= stop_after:
-            raise ReplayStopped(f"stopped after writing {name}")
+
+    _at_once(write, names)
+    if stop_after is not None and len(names) == stop_after:
+        raise ReplayStopped(f"stopped after writing {names[-1]}")
     snapshot.complete(spark, folder, STATE_TABLES)
     return folder
 
@@ -300,9 +314,8 @@ def apply_single_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
     nothing else, so several go on at a time."""
     calls = stage(unique_feed(spark, data_dir), "calls", "procedure")
     given = run_replay(spark, data_dir, fresh_dir(spark, "given"), procedures=[], calls=calls)
-    with ThreadPoolExecutor(RUNS_AT_A_TIME) as pool:
-        runs = pool.map(lambda procedure: apply_procedure(spark, given, procedure, calls=calls), PROCEDURES)
-        return reduce(DataFrame.unionAll, runs)
+    runs = _at_once(lambda procedure: apply_procedure(spark, given, procedure, calls=calls), PROCEDURES)
+    return reduce(DataFrame.unionAll, runs)
 
 
 def call_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:

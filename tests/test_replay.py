@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from decimal import Decimal
 
 import pytest
@@ -83,3 +84,17 @@ def test_runs_copy_no_table_that_stays_as_it_is(spark, scratch):
     written = {name for name in STATE_TABLES if snapshot.exists(spark, f"{folder}/{name}.parquet")}
     assert written == {"restaurant_table"}
     assert snapshot.manifest(spark, folder)["restaurant_table"] == snapshot.manifest(spark, filled)["restaurant_table"] + 1
+
+
+def test_tables_are_written_at_the_same_time(spark, scratch, monkeypatch):
+    """The first two tables wait for each other; written one by one, neither would begin.  The call is made up."""
+    data_dir = setup(spark, scratch, [call("restaurant_table_insert", 1, table_number="Н1", seats_count=6)])
+    both, write = threading.Barrier(2, timeout=60), snapshot.write_table
+
+    def meet(spark, folder, name, df):
+        if name in ("outcomes", "client"):
+            both.wait()
+        write(spark, folder, name, df)
+
+    monkeypatch.setattr(snapshot, "write_table", meet)
+    assert snapshot.is_complete(spark, replay.run_replay(spark, data_dir, f"{scratch}/whole"))
