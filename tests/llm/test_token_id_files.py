@@ -45,6 +45,16 @@ def test_a_changed_byte_is_noticed():
         range_coder.decode([b""])
 
 
+def test_parts_of_a_block_are_read_side_by_side(monkeypatch):
+    steps, predict = [], range_coder.Model.predict
+    monkeypatch.setattr(range_coder.Model, "predict", lambda model, n: steps.append(n) or predict(model, n))
+    for size in (1, 2, 5, 9, 1000, range_coder.SIZE):
+        steps.clear()
+        ids = np.arange(size) ** 2 % 77
+        assert range_coder.decode(range_coder.encode([ids]))[0].tolist() == ids.tolist()
+        assert len(steps) == -(-size // range_coder.PARTS) and sum(steps) == size
+
+
 def test_files_hold_every_document_in_order(spark, scratch, encoder):
     long = "Über den Fluss don't stop 1234 <|endoftext|> " * 4000
     rows = [(9, "later words", 1), (3, None, 1), (4, "", 1), (5, long, 1), (7, "a b\n c", 1), (7, "a b\n c", 1), (None, "no id", 1)]
@@ -71,3 +81,15 @@ def test_plain_pieces_equal_the_library(spark, encoder):
     ids, bounds = encoder.tokens(pa.array(texts))
     for k, text in enumerate(texts):
         assert ids[bounds[k] : bounds[k + 1]].tolist() == _ids(text, encoder)[:-1]
+
+
+def test_distinct_parts_of_words_are_encoded_once(encoder, monkeypatch):
+    import pyarrow as pa
+
+    names = ["red", "Green", "blue", "été", "grey", "pink", "7", "--"]
+    text = " ".join(f"{a}/{b}.{c}" for a in names for b in names for c in names)
+    encoder.load()
+    fast, given = encoder.fast, []
+    monkeypatch.setattr(encoder, "fast", type("Noted", (), {"encode_ordinary": lambda _, x: given.append(x) or fast.encode_ordinary(x)})())
+    assert encoder.tokens(pa.array([text]))[0].tolist() == _ids(text, encoder)[:-1]
+    assert sum(map(len, given)) < 100 < len(text)
